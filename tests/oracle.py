@@ -1,12 +1,16 @@
-"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables.
+
+The Spark result is written as Parquet and both sides are compared inside
+DuckDB as multisets (``EXCEPT ALL`` both ways), with doubles rounded to
+six decimals so that summation order does not matter.
+"""
 
 from __future__ import annotations
 
-import math
 import os
+import tempfile
 
 import duckdb
-import pandas as pd
 
 TABLES = ["provider_enrollments", "utilization_lines", "quality_scores", "utilization_updates"]
 
@@ -19,34 +23,33 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return "<NULL>"
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "<NaN>"
-        if v.is_integer() and abs(v) < 1e15:
-            return str(int(v))
-        return f"{v:.9g}"
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return str(v)
-
-
-def rows_of(pdf: pd.DataFrame) -> list[tuple]:
-    pdf = pdf.astype(object).where(pdf.notna(), None)
-    return sorted(tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None))
+def _normalised(con, relation: str) -> str:
+    cols = con.sql(f"DESCRIBE SELECT * FROM {relation}").fetchall()
+    exprs = []
+    for name, dtype, *_ in cols:
+        q = '"' + name.replace('"', '""') + '"'
+        if dtype in ("DOUBLE", "FLOAT") or dtype.startswith("DECIMAL"):
+            exprs.append(f"round(CAST({q} AS DOUBLE), 6) AS {q}")
+        elif dtype in ("BIGINT", "INTEGER", "HUGEINT", "SMALLINT", "TINYINT"):
+            exprs.append(f"CAST({q} AS BIGINT) AS {q}")
+        else:
+            exprs.append(q)
+    return f"SELECT {', '.join(exprs)} FROM {relation}"
 
 
-def assert_same(spark_df, sql: str, tables_dir: str, columns: list[str] | None = None) -> None:
+def assert_same(spark_df, sql: str, tables_dir: str) -> None:
+    out = tempfile.mkdtemp(prefix="claimflow-oracle-")
+    spark_df.write.mode("overwrite").parquet(out)
     con = duck(tables_dir)
-    expected = con.sql(sql).df()
-    got = spark_df.toPandas()
-    cols = columns or list(got.columns)
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g, e = rows_of(got[cols]), rows_of(expected[cols])
-    assert len(g) == len(e), f"row counts differ: spark {len(g)} duckdb {len(e)}"
-    if g != e:
-        diff_g = [r for r in g if r not in set(e)][:5]
-        diff_e = [r for r in e if r not in set(g)][:5]
-        raise AssertionError(f"rows differ; spark only {diff_g}; duckdb only {diff_e}")
+    con.execute(f"CREATE TABLE got AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE TABLE want AS {sql}")
+    got_cols = [r[0] for r in con.sql("DESCRIBE got").fetchall()]
+    want_cols = [r[0] for r in con.sql("DESCRIBE want").fetchall()]
+    assert got_cols == want_cols, (got_cols, want_cols)
+    n_got = con.sql("SELECT count(*) FROM got").fetchall()[0][0]
+    n_want = con.sql("SELECT count(*) FROM want").fetchall()[0][0]
+    assert n_got == n_want, f"row counts differ: spark {n_got}, duckdb {n_want}"
+    a, b = _normalised(con, "got"), _normalised(con, "want")
+    only_got = con.sql(f"({a}) EXCEPT ALL ({b}) LIMIT 5").fetchall()
+    only_want = con.sql(f"({b}) EXCEPT ALL ({a}) LIMIT 5").fetchall()
+    assert not only_got and not only_want, f"rows differ; spark only {only_got}; duckdb only {only_want}"
