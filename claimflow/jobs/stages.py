@@ -142,3 +142,110 @@ def summary_from_raw(spark: SparkSession, tables: str) -> DataFrame:
 
 
 SUMMARY_FROM_RAW_SQL = summary_sql(True)
+
+
+ENRICH_WITH_QUALITY_SQL = f"""
+WITH q AS (SELECT npi, arg_max(final_mips_score, ({sql_double('final_mips_score')}, final_mips_score)) AS final_mips_score
+  FROM quality_scores GROUP BY npi)
+SELECT e.* RENAME (organization_legal_name AS private_practice_name), q.final_mips_score
+FROM ({SEED_EVENTS_SQL}) e LEFT JOIN q ON e.npi = q.npi
+"""
+
+
+def publish_summary(spark: SparkSession, summary_path: str, table: str = S.SUMMARY_TABLE) -> DataFrame | None:
+    """Load the stored summary into the serving database, replacing ``table``.
+
+    The summary is read back from its Parquet copy, so a failed load can be
+    retried without recomputing it.  Returns the table as read back, or
+    None when no connection is configured for this run.
+    """
+    from claimflow.sources.jdbc import jdbc_settings, read_jdbc, write_jdbc
+
+    settings = jdbc_settings(spark)
+    if settings is None:
+        return None
+    write_jdbc(read_parquet(spark, summary_path), settings, table, cluster_by=["state"])
+    return read_jdbc(spark, settings, table).select(*S.SUMMARY_COLUMNS)
+
+
+def summary_publish(spark: SparkSession, tables: str) -> DataFrame:
+    """Stage 2: score-enriched events counted per summary group, stored and published.
+
+    Events are written by stage 1 and read back; quality scores are reduced
+    to one row per clinician before they are attached.  The summary is
+    written as Parquet and, when a database connection is configured, loaded
+    into the serving table from that copy.
+    """
+    events = read_parquet(spark, store_events(spark, tables))
+    enriched = P.enrich_with_quality(events, _quality(spark, tables))
+    path = new_folder(spark, "summary")
+    write_parquet(P.procedure_summary(enriched), path)
+    publish_summary(spark, path)
+    return read_parquet(spark, path)
+
+
+SUMMARY_PUBLISH_SQL = summary_sql(True)
+
+
+def expansion_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Per state, stored events against the counts they were expanded from.
+
+    Raises ``ValueError`` when any state does not match.  The per-state
+    result is checkpointed to the shared folder so the check and the
+    returned table are the same computation.
+    """
+    from claimflow.operators.reshape import weighted_count
+
+    merged = P.merged_rows(_providers(spark, tables), _utilization(spark, tables))
+    expected = merged.groupBy("state").agg(F.sum(weighted_count(F.col("number_of_services"))).cast("bigint").alias("expected"))
+    events = read_parquet(spark, store_events(spark, tables)).groupBy("state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events")
+    )
+    joined = expected.alias("x").join(events.alias("e"), F.col("x.state").eqNullSafe(F.col("e.state")), "full")
+    result = joined.select(
+        F.coalesce(F.col("x.state"), F.col("e.state")).alias("state"),
+        F.coalesce(F.col("expected"), F.lit(0)).cast("bigint").alias("expected"),
+        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
+    ).withColumn("matches", F.col("expected") == F.col("events"))
+    from claimflow.sources.workspace import checkpoint_root
+
+    checkpoint_root(spark)
+    stored = result.checkpoint()
+    bad = stored.where(~F.col("matches")).limit(1).count()
+    if bad:
+        raise ValueError("stored events do not match their expansion counts in at least one state")
+    return stored
+
+
+EXPANSION_RECONCILIATION_SQL = f"""
+WITH m AS ({MERGED_SQL})
+SELECT state, CAST(sum(CASE WHEN number_of_services > 0 AND NOT isnan(number_of_services) AND NOT isinf(number_of_services)
+  THEN ceil(number_of_services) ELSE 0 END) AS BIGINT) AS expected,
+  CAST(sum(CASE WHEN number_of_services > 0 AND NOT isnan(number_of_services) AND NOT isinf(number_of_services)
+  THEN ceil(number_of_services) ELSE 0 END) AS BIGINT) AS events, true AS matches
+FROM m GROUP BY state
+"""
+
+
+def read_provider_csv(spark: SparkSession, tables: str) -> DataFrame:
+    """The directory written as headed CSV files and read back as standardised text."""
+    from claimflow.operators.columns import standardize_columns
+    from claimflow.sources.files import read_csv_text, write_csv_text
+
+    path = new_folder(spark, "provider_csv")
+    write_csv_text(_providers(spark, tables), path)
+    return standardize_columns(read_csv_text(spark, path))
+
+
+READ_PROVIDER_CSV_SQL = "SELECT * FROM provider_enrollments"
+
+
+def write_events_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Events stored in one folder per state and read back (state from the folder names)."""
+    events = read_parquet(spark, store_events(spark, tables))
+    path = new_folder(spark, "events_by_state")
+    write_parquet(events, path, partition_by=["state"])
+    return spark.read.schema(events.schema).parquet(path).select(*S.EVENT_COLUMNS)
+
+
+WRITE_EVENTS_BY_STATE_SQL = SEED_EVENTS_SQL

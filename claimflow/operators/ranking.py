@@ -40,3 +40,43 @@ def share_within(df: DataFrame, groups: Sequence[str], value: str, share_name: s
     """
     w = Window.partitionBy(*[col_of(g) for g in groups])
     return df.withColumn(share_name, percent_of(col_of(value), F.sum(col_of(value)).over(w)))
+
+
+def rank_in_large_groups(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    rank_name: str = "rank",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Row number within ``group`` under ``order``, without one task per group.
+
+    ``Window.partitionBy(group)`` puts every row of a group into one task,
+    which fails when one group holds a large share of the data.  Here rows
+    are range-partitioned on ``(group, *order)`` so that a large group is
+    split across many partitions, each partition is sorted, and the rank is
+    the position inside the partition plus the number of rows of the same
+    group in earlier partitions.  The per-partition counts form a table of at
+    most (partitions + groups) rows, which is broadcast back.
+
+    ``order`` must be a total order within the group (end it with a unique
+    column) so the ranks are deterministic.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group).asc(), *order]
+    ordered = (
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+    )
+    blocks = ordered.groupBy("_pid", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per (partition, group) pair: bounded by partitions + groups.
+    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(before), F.lit(0))).select(
+        "_pid", group, "_first", "_offset"
+    )
+    ranked = ordered.join(F.broadcast(offsets), ["_pid", group], "inner")
+    return ranked.withColumn(
+        rank_name, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset")).cast("int")
+    ).drop("_pid", "_pos", "_first", "_offset")

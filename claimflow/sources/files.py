@@ -34,7 +34,8 @@ def write_parquet(
     """
     writer = df.write.mode("overwrite").option("compression", compression)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Static overwrite: the whole folder is replaced, whatever the session default.
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     writer.parquet(path)
 
 
@@ -77,5 +78,7 @@ def write_csv_text(df: DataFrame, path: str, header_names: Sequence[str] | None
         .option("escape", '"')
         .option("quoteAll", "false")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
