@@ -35,27 +35,56 @@ FROM provider_enrollments
 GROUP BY ALL
 """
 
-ROLLUP_SQL = f"""
+def rollup_sql(lines: str = "utilization_lines") -> str:
+    """Utilization summed over places of service, from the relation ``lines``."""
+    return f"""
 SELECT national_provider_identifier AS npi, hcpcs_code,
   max(hcpcs_description) AS hcpcs_description, max(hcpcs_drug_indicator) AS hcpcs_drug_indicator,
   sum({sql_double('number_of_services')}) AS number_of_services,
   sum({sql_double('number_of_medicare_beneficiaries')}) AS number_of_medicare_beneficiaries
-FROM utilization_lines
+FROM {lines}
 GROUP BY ALL
 """
 
-MERGED_SQL = f"""
+
+def merged_sql(lines: str = "utilization_lines") -> str:
+    """Collapsed directory left-joined to the roll-up of ``lines``, defaults filled."""
+    return f"""
 SELECT p.*,
   coalesce(u.hcpcs_code, 'none') AS hcpcs_code,
   coalesce(u.hcpcs_description, 'none') AS hcpcs_description,
   coalesce(u.hcpcs_drug_indicator, 'none') AS hcpcs_drug_indicator,
   coalesce(u.number_of_services, 0.0) AS number_of_services,
   coalesce(u.number_of_medicare_beneficiaries, 0.0) AS number_of_medicare_beneficiaries
-FROM ({COLLAPSED_SQL}) p LEFT JOIN ({ROLLUP_SQL}) u ON p.npi = u.npi
+FROM ({COLLAPSED_SQL}) p LEFT JOIN ({rollup_sql(lines)}) u ON p.npi = u.npi
+"""
+
+
+ROLLUP_SQL = rollup_sql()
+MERGED_SQL = merged_sql()
+
+# Utilization lines after the correction feed: latest restatement per line wins.
+APPLIED_LINES_SQL = """
+(WITH w AS (
+  SELECT *, upper(trim(change_type)) AS op FROM utilization_updates
+  WHERE upper(trim(change_type)) IN ('UPSERT', 'DELETE')
+  QUALIFY row_number() OVER (PARTITION BY national_provider_identifier, hcpcs_code, place_of_service
+                             ORDER BY reported_at DESC, update_id DESC) = 1),
+l AS (SELECT DISTINCT ON (national_provider_identifier, hcpcs_code, place_of_service) * FROM utilization_lines)
+SELECT coalesce(l.national_provider_identifier, w.national_provider_identifier) AS national_provider_identifier,
+  coalesce(l.place_of_service, w.place_of_service) AS place_of_service,
+  coalesce(l.hcpcs_code, w.hcpcs_code) AS hcpcs_code,
+  l.hcpcs_description, l.hcpcs_drug_indicator,
+  CASE WHEN w.op = 'UPSERT' THEN w.number_of_services ELSE l.number_of_services END AS number_of_services,
+  CASE WHEN w.op = 'UPSERT' THEN w.number_of_medicare_beneficiaries ELSE l.number_of_medicare_beneficiaries END
+    AS number_of_medicare_beneficiaries
+FROM l FULL JOIN w ON l.national_provider_identifier = w.national_provider_identifier
+  AND l.hcpcs_code = w.hcpcs_code AND l.place_of_service = w.place_of_service
+WHERE w.op IS NULL OR w.op = 'UPSERT')
 """
 
 
-def summary_sql(numeric_codes: bool = True) -> str:
+def summary_sql(numeric_codes: bool = True, lines: str = "utilization_lines") -> str:
     """The summary: merged rows weighted by ceil(services), grouped by 31 columns."""
 
     def code(c: str) -> str:
@@ -73,7 +102,7 @@ SELECT {sql_bigint('npi')} AS npi, {sql_bigint('group_practice_pac_id')} AS grou
   line_1_street_address, line_2_street_address, city, state, substr(zip_code, 1, 5) AS zip_code,
   phone_number, hcpcs_description, hcpcs_drug_indicator,
   CAST(sum(CAST(ceil(number_of_services) AS BIGINT)) AS BIGINT) AS number_procedures
-FROM ({MERGED_SQL}) m
+FROM ({merged_sql(lines)}) m
 WHERE number_of_services > 0 AND NOT isnan(number_of_services) AND NOT isinf(number_of_services)
 GROUP BY ALL
 """

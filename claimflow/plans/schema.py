@@ -145,3 +145,10 @@ PRACTICE_RENAME = {"organization_legal_name": "private_practice_name"}
 
 SUMMARY_TABLE = "denorm_schema.summary"
 DRUG_FLAG = "Y"
+
+# Schema of the correction feed, as a stream source needs it declared.
+UPDATES_SCHEMA = (
+    "update_id bigint, national_provider_identifier string, hcpcs_code string, place_of_service string, "
+    "change_type string, number_of_services string, number_of_medicare_beneficiaries string, "
+    "reported_at timestamp, received_at timestamp"
+)
