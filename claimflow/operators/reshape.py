@@ -83,44 +83,28 @@ def expand_by_count(
     leniently.  NULL, NaN, zero, negative and infinite counts give no rows,
     or one row with a NULL serial when ``keep_empty`` is set.
 
-    Rows with at most ``chunk`` copies are expanded in place by a native
-    ``Generate``.  Larger counts are first cut into chunks of ``chunk``
-    copies, the chunk rows are spread over the cluster by a round-robin
-    shuffle, and each chunk is expanded where it lands: no single array or
-    task grows with one very large count.
+    Each row is first cut into chunks of at most ``chunk`` copies (one chunk
+    for almost every row).  The chunk rows, still one per chunk and so far
+    fewer than the output, are spread over the cluster by a hash of the row
+    and chunk number; each task then expands its chunks with a native
+    ``Generate``.  No array and no task grows with one very large count, and
+    output volume per task is balanced however skewed the counts are.
     """
     value = col_of(count)
     if isinstance(count, str) and dict(df.dtypes).get(count) == "string":
         value = lenient_double(count)
     cols = [quote(c) for c in df.columns]
-    n = F.ceil(value).cast("bigint")
-    valid = positive_count(value)
-    with_n = df.withColumn("_n", F.when(valid, n))
-
-    small = with_n.where(F.col("_n") <= chunk) if not keep_empty else with_n.where(
-        F.col("_n").isNull() | (F.col("_n") <= chunk)
-    )
+    n = F.when(positive_count(value), F.ceil(value).cast("bigint"))
+    chunks = F.sequence(F.lit(0).cast("bigint"), F.ceil(n / F.lit(chunk)).cast("bigint") - 1)
     explode = F.explode_outer if keep_empty else F.explode
-    small_out = small.select(
-        *cols, explode(F.when(F.col("_n").isNotNull(), F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1))).alias(serial)
-    )
-
-    big = with_n.where(F.col("_n") > chunk)
-    chunks = big.select(
-        *cols,
-        "_n",
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(F.col("_n") / chunk).cast("bigint") - 1)).alias("_chunk"),
-    ).repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    big_out = chunks.select(
-        *cols,
-        F.explode(
-            F.sequence(
-                F.col("_chunk") * chunk,
-                F.least((F.col("_chunk") + 1) * chunk, F.col("_n")) - 1,
-            )
-        ).alias(serial),
-    )
-    return small_out.unionByName(big_out)
+    chunked = df.select(*cols, n.alias("_n"), explode(F.when(n.isNotNull(), chunks)).alias("_chunk"))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # these partitions by their size before expansion, which hides the growth.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunked.repartition(partitions, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    first = F.col("_chunk") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk), F.col("_n")) - 1
+    return spread.select(*cols, explode(F.when(F.col("_n").isNotNull(), F.sequence(first, last))).alias(serial))
 
 
 def weighted_count(count: Column) -> Column:
