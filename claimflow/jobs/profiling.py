@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimflow.jobs.common import COLLAPSED_SQL, ROLLUP_SQL
 from claimflow.operators import profiling as Q
+from claimflow.operators.columns import union_by_name
 from claimflow.operators.joins import join_audit as audit
 from claimflow.plans import pipeline as P
 from claimflow.plans import schema as S
@@ -34,7 +33,7 @@ def _key_checks(spark: SparkSession, tables: str) -> DataFrame:
                 F.lit(table).alias("table_name"), F.lit(label).alias("key_columns"), "*"
             )
         )
-    return reduce(DataFrame.unionByName, reports)
+    return union_by_name(reports, as_text=False)
 
 
 def duplicate_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.lenient import lenient_bigint, lenient_double, lenient_int
 from claimflow.functions.text import quote, zip5
 from claimflow.operators.columns import fill_defaults, rename_columns, standardize_columns
+from claimflow.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
 from claimflow.operators.reshape import (
     collapse_by_key,
     dedupe_by_key,
@@ -99,10 +100,12 @@ def enrich_with_quality(events: DataFrame, quality: DataFrame) -> DataFrame:
     """Attach ``final_mips_score`` to every event by clinician; the event count is kept.
 
     The quality side is reduced to one row per clinician first, so the left
-    join can neither drop nor repeat events.
+    join can neither drop nor repeat events.  It grows with clinicians, not
+    with events, and is broadcast when a count shows it is small enough;
+    the events are then never shuffled for the join.
     """
     scored = rename_columns(events, S.PRACTICE_RENAME)
-    return scored.join(quality_per_clinician(quality), ["npi"], "left")
+    return lookup_join(scored, quality_per_clinician(quality), ["npi"], "left", broadcast_limit=BROADCAST_ROW_LIMIT)
 
 
 def summary_projection(df: DataFrame, numeric_codes: bool = True) -> list:
