@@ -22,10 +22,10 @@ def dashboard_summary(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-TEXT_SUMMARY_SQL = summary_sql(False)
+DASHBOARD_SUMMARY_SQL = summary_sql(False)
 
 _SCOPED_SQL = f"""
-WITH t AS ({TEXT_SUMMARY_SQL}),
+WITH t AS ({DASHBOARD_SUMMARY_SQL}),
 s AS (
   SELECT 'state' AS scope_type, state AS scope_value, state AS scope_label, * FROM t WHERE state IS NOT NULL
   UNION ALL SELECT 'zip_code', zip_code, zip_code, * FROM t WHERE zip_code IS NOT NULL
@@ -43,7 +43,7 @@ def scope_lookup(spark: SparkSession, tables: str, state: str = "CA") -> DataFra
     return D.scope_lookup(dashboard_summary(spark, tables), "state", state)
 
 
-SCOPE_LOOKUP_SQL = f"SELECT * FROM ({TEXT_SUMMARY_SQL}) WHERE state = 'CA'"
+SCOPE_LOOKUP_SQL = f"SELECT * FROM ({DASHBOARD_SUMMARY_SQL}) WHERE state = 'CA'"
 
 
 def procedure_share(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,6 +106,24 @@ def top_schools(spark: SparkSession, tables: str) -> DataFrame:
 TOP_SCHOOLS_SQL = _top_sql("medical_school_name")
 
 
+def practice_top_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Ten codes performed most often in each practice, with the practice name."""
+    return D.top_codes_per_practice(dashboard_summary(spark, tables), 10)
+
+
+PRACTICE_TOP_CODES_SQL = f"""
+WITH c AS (SELECT CAST(group_practice_pac_id AS VARCHAR) AS practice, hcpcs_code,
+  CAST(sum(number_procedures) AS BIGINT) AS procedures
+  FROM ({DASHBOARD_SUMMARY_SQL}) WHERE group_practice_pac_id IS NOT NULL GROUP BY ALL),
+n AS (SELECT CAST(group_practice_pac_id AS VARCHAR) AS practice, max(private_practice_name) AS practice_name
+  FROM ({DASHBOARD_SUMMARY_SQL}) WHERE group_practice_pac_id IS NOT NULL GROUP BY 1),
+r AS (SELECT practice, CAST(row_number() OVER (PARTITION BY practice ORDER BY procedures DESC, hcpcs_code) AS INTEGER) AS rank,
+  hcpcs_code, procedures FROM c)
+SELECT r.practice AS group_practice_pac_id, n.practice_name, r.rank, r.hcpcs_code, r.procedures
+FROM r JOIN n USING (practice) WHERE rank <= 10
+"""
+
+
 def top_codes_per_state(spark: SparkSession, tables: str) -> DataFrame:
     """Ten codes performed most often in each state."""
     return D.top_codes_per_state(dashboard_summary(spark, tables), 10)
@@ -113,7 +131,7 @@ def top_codes_per_state(spark: SparkSession, tables: str) -> DataFrame:
 
 TOP_CODES_PER_STATE_SQL = f"""
 WITH c AS (SELECT state, hcpcs_code, max(hcpcs_description) AS hcpcs_description,
-  CAST(sum(number_procedures) AS BIGINT) AS procedures FROM ({TEXT_SUMMARY_SQL}) WHERE state IS NOT NULL GROUP BY ALL),
+  CAST(sum(number_procedures) AS BIGINT) AS procedures FROM ({DASHBOARD_SUMMARY_SQL}) WHERE state IS NOT NULL GROUP BY ALL),
 r AS (SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY procedures DESC, hcpcs_code) AS INTEGER) AS rank,
   hcpcs_code, hcpcs_description, procedures FROM c)
 SELECT * FROM r WHERE rank <= 10
@@ -143,7 +161,7 @@ def specialty_code_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 SPECIALTY_CODE_MIX_SQL = f"""
 WITH c AS (SELECT primary_specialty, hcpcs_code, CAST(sum(number_procedures) AS BIGINT) AS procedures
-  FROM ({TEXT_SUMMARY_SQL}) WHERE primary_specialty IS NOT NULL GROUP BY ALL)
+  FROM ({DASHBOARD_SUMMARY_SQL}) WHERE primary_specialty IS NOT NULL GROUP BY ALL)
 SELECT *, 100.0 * procedures / sum(procedures) OVER (PARTITION BY primary_specialty) AS share_pct FROM c
 """
 
@@ -155,7 +173,7 @@ def code_reach_by_state(spark: SparkSession, tables: str) -> DataFrame:
 
 CODE_REACH_BY_STATE_SQL = f"""
 SELECT state, hcpcs_code, count(DISTINCT npi) AS clinicians, CAST(sum(number_procedures) AS BIGINT) AS procedures
-FROM ({TEXT_SUMMARY_SQL}) WHERE state IS NOT NULL GROUP BY ALL
+FROM ({DASHBOARD_SUMMARY_SQL}) WHERE state IS NOT NULL GROUP BY ALL
 """
 
 
