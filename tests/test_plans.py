@@ -67,3 +67,13 @@ def test_stage_views_answer_sql(spark, small_tables):
 
 def test_reconciliation_passes(spark, small_tables):
     assert stages.expansion_reconciliation(spark, small_tables).where("NOT matches").count() == 0
+
+
+def test_conflicts_same_with_and_without_broadcast(spark, odd_tables):
+    from claimflow.plans import pipeline as P
+    from claimflow.plans.checks import collapse_conflicts
+    from claimflow.sources.files import read_table
+
+    providers = P.prepare_providers(read_table(spark, odd_tables, "provider_enrollments"))
+    filtered, unfiltered = collapse_conflicts(providers), collapse_conflicts(providers, broadcast_limit=0)
+    assert filtered.exceptAll(unfiltered).count() == 0 and unfiltered.exceptAll(filtered).count() == 0
