@@ -1,7 +1,7 @@
 """Run a named job from the command line and store its result as Parquet.
 
     python -m claimflow list
-    python -m claimflow run JOB TABLES_DIR OUTPUT_PATH [--master URL]
+    python -m claimflow run JOB TABLES_DIR OUTPUT_PATH [--master URL] [--replace]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; jobs that keep
 intermediate tables put them under the session's ``spark.checkpoint.dir``.
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("output")
     run.add_argument("--master", default=None)
+    run.add_argument("--replace", action="store_true", help="replace OUTPUT_PATH if it exists")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.command == "list":
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
-    jobs[args.job](spark, args.tables).write.mode("overwrite").parquet(args.output)
+    mode = "overwrite" if args.replace else "errorifexists"
+    jobs[args.job](spark, args.tables).write.mode(mode).parquet(args.output)
     return 0
 
 

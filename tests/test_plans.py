@@ -77,3 +77,19 @@ def test_conflicts_same_with_and_without_broadcast(spark, odd_tables):
     providers = P.prepare_providers(read_table(spark, odd_tables, "provider_enrollments"))
     filtered, unfiltered = collapse_conflicts(providers), collapse_conflicts(providers, broadcast_limit=0)
     assert filtered.exceptAll(unfiltered).count() == 0 and unfiltered.exceptAll(filtered).count() == 0
+
+
+def test_csv_reads_text_exactly(spark):
+    from claimflow.operators.columns import standardize_columns
+    from claimflow.sources.files import read_csv_text
+
+    folder = tempfile.mkdtemp()
+    # Hand-written file: leading zeros, an empty field, a quoted comma, a doubled quote, a trailing space.
+    with open(f"{folder}/part.csv", "w", encoding="utf-8") as f:
+        f.write('Zip Code,Line 2 Street Address,Organization Legal Name,Last Name\n')
+        f.write('02139,,"ALPHA, INC.","O""BRIEN "\n')
+        f.write('021390001,SUITE 2,BETA,MÜLLER\n')
+    rows = sorted(map(tuple, standardize_columns(read_csv_text(spark, folder)).collect()))
+    assert rows == [("02139", None, "ALPHA, INC.", 'O"BRIEN '), ("021390001", "SUITE 2", "BETA", "MÜLLER")]
+    assert standardize_columns(read_csv_text(spark, folder)).columns == [
+        "zip_code", "line_2_street_address", "organization_legal_name", "last_name"]
