@@ -6,13 +6,13 @@ expands each merged row into one event per service.  Stage 2 attaches the
 quality score, counts events per clinician, practice, address and code, and
 publishes the summary.
 
-Partitioning: both stage-1 inputs are hash-partitioned by clinician once.
-The directory collapse (grouped by clinician and five more keys), the
-utilization roll-up (clinician and code) and the merge join (clinician) all
-reuse that partitioning, so stage 1 shuffles each raw row once instead of
-shuffling for both aggregations and again for the join.  The summary can be
-computed from the merged rows by weighting each with ``ceil(services)``,
-which gives the same counts without materialising one row per service.
+Partitioning: the directory collapse and the utilization roll-up aggregate
+partially on the map side before they shuffle, so repeated rows and very
+frequent keys shrink before any data moves; the merge join then shuffles
+only the aggregated rows by clinician (or broadcasts one side when the
+planner's size estimate allows).  The summary can be computed from the
+merged rows by weighting each with ``ceil(services)``, which gives the same
+counts without materialising one row per service.
 """
 
 from __future__ import annotations
@@ -74,10 +74,16 @@ def merge_providers_utilization(collapsed: DataFrame, rollup: DataFrame) -> Data
 
 
 def merged_rows(providers: DataFrame, utilization: DataFrame) -> DataFrame:
-    """Stage 1 up to the merge: directory and utilization co-partitioned by clinician."""
-    prov = prepare_providers(providers).repartition("npi")
-    util = prepare_utilization(utilization).repartition("npi")
-    return merge_providers_utilization(collapse_providers(prov), rollup_utilization(util))
+    """Stage 1 up to the merge: collapse, roll-up, join and defaults.
+
+    Both aggregations combine partially before their shuffles, so repeated
+    rows and a clinician with a very large number of rows are reduced on the
+    map side; the join then only sees one row per clinician address and one
+    per clinician code.
+    """
+    return merge_providers_utilization(
+        collapse_providers(prepare_providers(providers)), rollup_utilization(prepare_utilization(utilization))
+    )
 
 
 def seed_events(providers: DataFrame, utilization: DataFrame) -> DataFrame:
