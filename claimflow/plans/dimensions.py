@@ -1,4 +1,4 @@
-"""Reference tables that can be normalised out of the summary, and per-entity facts."""
+"""Lookup tables that can be normalised out of the summary, and per-entity facts."""
 
 from __future__ import annotations
 

@@ -39,19 +39,20 @@ def write_parquet(
     writer.parquet(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, **options: str) -> DataFrame:
     """Read headed CSV files with every column as a nullable string.
 
     No type inference: codes and ZIP codes keep their leading zeros.  Empty
     fields become NULL.  Quotes inside quoted fields are doubled, as most
-    spreadsheet exports write them, so ``escape`` is set to ``"``.
-    Multi-line fields are allowed.
+    spreadsheet exports write them, so ``escape`` is set to ``"``.  Files are
+    split across tasks; ``multi_line=True`` allows line breaks inside quoted
+    fields, at the price of reading each file in a single task.
     """
     reader = (
         spark.read.option("header", "true")
         .option("inferSchema", "false")
         .option("escape", '"')
-        .option("multiLine", "true")
+        .option("multiLine", "true" if multi_line else "false")
         .option("mode", "FAILFAST")
     )
     for key, value in options.items():
