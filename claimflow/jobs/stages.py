@@ -244,7 +244,9 @@ def write_events_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Events stored in one folder per state and read back (state from the folder names)."""
     events = read_parquet(spark, store_events(spark, tables))
     path = new_folder(spark, "events_by_state")
-    write_parquet(events, path, partition_by=["state"])
+    # Rows of a state are brought together so each state folder gets few files;
+    # the rebalance lets adaptive execution split a state holding much of the data.
+    write_parquet(events.hint("rebalance", "state"), path, partition_by=["state"])
     return spark.read.schema(events.schema).parquet(path).select(*S.EVENT_COLUMNS)
 
 
