@@ -76,6 +76,7 @@ def expand_by_count(
     serial: str = "serial_no",
     keep_empty: bool = False,
     chunk: int = EXPAND_CHUNK,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Repeat each row ``ceil(n)`` times, numbering the copies 0..ceil(n)-1.
 
@@ -89,6 +90,10 @@ def expand_by_count(
     and chunk number; each task then expands its chunks with a native
     ``Generate``.  No array and no task grows with one very large count, and
     output volume per task is balanced however skewed the counts are.
+
+    ``partitions`` sets the number of expansion tasks (default: the session's
+    shuffle partitions); size it to the expected output, for instance a few
+    million output rows per task.
     """
     value = col_of(count)
     if isinstance(count, str) and dict(df.dtypes).get(count) == "string":
@@ -100,7 +105,7 @@ def expand_by_count(
     chunked = df.select(*cols, n.alias("_n"), explode(F.when(n.isNotNull(), chunks)).alias("_chunk"))
     # An explicit partition count: adaptive execution would otherwise merge
     # these partitions by their size before expansion, which hides the growth.
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunked.repartition(partitions, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
     first = F.col("_chunk") * F.lit(chunk)
     last = F.least(first + F.lit(chunk), F.col("_n")) - 1
