@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.lenient import lenient_bigint, lenient_double
 from claimflow.jobs.common import COLLAPSED_SQL, MERGED_SQL, ROLLUP_SQL, sql_bigint, sql_double, summary_sql
+from claimflow.operators.columns import standardize_columns
+from claimflow.operators.reshape import dedupe_by_key, weighted_count
 from claimflow.operators.reshape import expand_by_count as expand
 from claimflow.plans import pipeline as P
 from claimflow.plans import schema as S
-from claimflow.sources.files import read_parquet, read_table, write_parquet
-from claimflow.sources.workspace import new_folder
+from claimflow.sources.files import read_csv_text, read_parquet, read_table, write_csv_text, write_parquet
+from claimflow.sources.jdbc import jdbc_settings, read_jdbc, write_jdbc
+from claimflow.sources.workspace import checkpoint_root, new_folder
 
 
 def _providers(spark: SparkSession, tables: str) -> DataFrame:
@@ -44,8 +47,6 @@ ROLLUP_UTILIZATION_SQL = ROLLUP_SQL
 
 def dedupe_quality(spark: SparkSession, tables: str) -> DataFrame:
     """One whole quality row per clinician (any one when rows differ)."""
-    from claimflow.operators.reshape import dedupe_by_key
-
     return dedupe_by_key(_quality(spark, tables), ["npi"])
 
 
@@ -159,8 +160,6 @@ def publish_summary(spark: SparkSession, summary_path: str, table: str = S.SUMMA
     retried without recomputing it.  Returns the table as read back, or
     None when no connection is configured for this run.
     """
-    from claimflow.sources.jdbc import jdbc_settings, read_jdbc, write_jdbc
-
     settings = jdbc_settings(spark)
     if settings is None:
         return None
@@ -194,8 +193,6 @@ def expansion_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     result is checkpointed to the shared folder so the check and the
     returned table are the same computation.
     """
-    from claimflow.operators.reshape import weighted_count
-
     merged = P.merged_rows(_providers(spark, tables), _utilization(spark, tables))
     expected = merged.groupBy("state").agg(F.sum(weighted_count(F.col("number_of_services"))).cast("bigint").alias("expected"))
     events = read_parquet(spark, store_events(spark, tables)).groupBy("state").agg(
@@ -207,8 +204,6 @@ def expansion_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
         F.coalesce(F.col("expected"), F.lit(0)).cast("bigint").alias("expected"),
         F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
     ).withColumn("matches", F.col("expected") == F.col("events"))
-    from claimflow.sources.workspace import checkpoint_root
-
     checkpoint_root(spark)
     stored = result.checkpoint()
     bad = stored.where(~F.col("matches")).limit(1).count()
@@ -229,9 +224,6 @@ FROM m GROUP BY state
 
 def read_provider_csv(spark: SparkSession, tables: str) -> DataFrame:
     """The directory written as headed CSV files and read back as standardised text."""
-    from claimflow.operators.columns import standardize_columns
-    from claimflow.sources.files import read_csv_text, write_csv_text
-
     path = new_folder(spark, "provider_csv")
     write_csv_text(_providers(spark, tables), path)
     return standardize_columns(read_csv_text(spark, path))

@@ -8,7 +8,6 @@ from claimflow.sources.files import (
     write_parquet,
 )
 from claimflow.sources.jdbc import jdbc_settings, read_jdbc, write_jdbc
-from claimflow.sources.views import register_stage_views
 from claimflow.sources.workspace import checkpoint_root, new_folder
 
 __all__ = [
@@ -19,7 +18,6 @@ __all__ = [
     "read_jdbc",
     "read_parquet",
     "read_table",
-    "register_stage_views",
     "write_csv_text",
     "write_jdbc",
     "write_parquet",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimflow.jobs import dashboard, dimensions, profiling, stages
 from claimflow.sources.files import read_parquet, write_parquet
 from claimflow.sources.jdbc import jdbc_settings
-from claimflow.sources.views import register_stage_views
+from claimflow.plans.views import register_stage_views
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
