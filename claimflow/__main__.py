@@ -2,9 +2,15 @@
 
     python -m claimflow list
     python -m claimflow run JOB TABLES_DIR OUTPUT_PATH [--master URL] [--replace]
+    python -m claimflow seed PROVIDERS_CSV UTILIZATION_CSV EVENTS_OUT [--master URL] [--replace]
+    python -m claimflow summarize EVENTS_PATH QUALITY_CSV SUMMARY_OUT [--master URL] [--replace]
 
 ``TABLES_DIR`` holds the input tables as ``<name>.parquet``; jobs that keep
 intermediate tables put them under the session's ``spark.checkpoint.dir``.
+``seed`` and ``summarize`` are the two production stages over raw CSV files;
+with ``--replace`` a rerun replaces its output folder whole, and
+``summarize`` loads the serving table when a database connection is
+configured.
 """
 
 from __future__ import annotations
@@ -33,6 +39,15 @@ def available_jobs() -> dict[str, Callable]:
     return jobs
 
 
+def session(name: str, master: str | None):
+    from pyspark.sql import SparkSession
+
+    builder = SparkSession.builder.appName(f"claimflow-{name}")
+    if master:
+        builder = builder.master(master)
+    return builder.getOrCreate()
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="claimflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,7 +58,28 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("output")
     run.add_argument("--master", default=None)
     run.add_argument("--replace", action="store_true", help="replace OUTPUT_PATH if it exists")
+    seed = sub.add_parser("seed", help="stage 1: directory and utilization CSV to event Parquet")
+    seed.add_argument("providers_csv")
+    seed.add_argument("utilization_csv")
+    seed.add_argument("events_out")
+    seed.add_argument("--master", default=None)
+    seed.add_argument("--replace", action="store_true", help="replace EVENTS_OUT if it exists")
+    summarize = sub.add_parser("summarize", help="stage 2: events and quality CSV to the summary")
+    summarize.add_argument("events_path")
+    summarize.add_argument("quality_csv")
+    summarize.add_argument("summary_out")
+    summarize.add_argument("--master", default=None)
+    summarize.add_argument("--replace", action="store_true", help="replace SUMMARY_OUT if it exists")
     args = parser.parse_args(argv)
+    if args.command in ("seed", "summarize"):
+        from claimflow.plans.stage_files import run_seed_stage, run_summary_stage
+
+        spark = session(args.command, args.master)
+        if args.command == "seed":
+            run_seed_stage(spark, args.providers_csv, args.utilization_csv, args.events_out, replace=args.replace)
+        else:
+            run_summary_stage(spark, args.events_path, args.quality_csv, args.summary_out, replace=args.replace)
+        return 0
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
@@ -52,12 +88,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    from pyspark.sql import SparkSession
-
-    builder = SparkSession.builder.appName(f"claimflow-{args.job}")
-    if args.master:
-        builder = builder.master(args.master)
-    spark = builder.getOrCreate()
+    spark = session(args.job, args.master)
     mode = "overwrite" if args.replace else "errorifexists"
     jobs[args.job](spark, args.tables).write.mode(mode).parquet(args.output)
     return 0

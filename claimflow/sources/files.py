@@ -25,14 +25,16 @@ def write_parquet(
     path: str,
     partition_by: Sequence[str] = (),
     compression: str = "snappy",
+    replace: bool = True,
 ) -> None:
-    """Replace the dataset at ``path`` with ``df`` as Parquet.
+    """Write ``df`` as Parquet at ``path``.
 
-    ``mode('overwrite')`` removes what an earlier (possibly interrupted) run
-    left behind, so a rerun never appends.  ``partition_by`` writes one folder
-    per value, letting readers that filter on those columns skip files.
+    With ``replace`` the dataset at ``path`` is replaced, removing what an
+    earlier (possibly interrupted) run left behind, so a rerun never appends;
+    without it an existing ``path`` is an error.  ``partition_by`` writes one
+    folder per value, letting readers that filter on those columns skip files.
     """
-    writer = df.write.mode("overwrite").option("compression", compression)
+    writer = df.write.mode("overwrite" if replace else "errorifexists").option("compression", compression)
     if partition_by:
         # Static overwrite: the whole folder is replaced, whatever the session default.
         writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
