@@ -156,3 +156,12 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "npi string, pac string")
     got = {r.pac: r.component for r in bipartite_components(df, node="pac", via="npi").collect()}
     assert got == _union_find(edges)
+
+
+def test_fits_broadcast_checks_rows_and_bytes(spark):
+    from claimflow.operators.joins import estimated_row_bytes, fits_broadcast
+
+    df = spark.range(100).selectExpr("id", "cast(id as string) AS s")
+    assert estimated_row_bytes(df) == 16 + 8 + 20
+    assert fits_broadcast(df, limit=100) and not fits_broadcast(df, limit=99)
+    assert not fits_broadcast(df, max_bytes=44 * 50)
