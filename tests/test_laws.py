@@ -50,3 +50,16 @@ def test_results_do_not_depend_on_partitioning(spark, small_tables):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     for a, b in zip(*results):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_collapse_is_idempotent_on_directory(spark, odd_tables):
+    from claimflow.plans import pipeline as P
+
+    once = stages.collapse_providers(spark, odd_tables)
+    twice = P.collapse_providers(once)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_attaching_scores_keeps_event_count(spark, small_tables):
+    enriched = stages.enrich_with_quality(spark, small_tables)
+    assert enriched.count() == stages.seed_events(spark, small_tables).count()
