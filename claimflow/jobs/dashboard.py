@@ -40,8 +40,10 @@ labels AS (SELECT scope_type, scope_value,
 
 
 def scope_lookup(spark: SparkSession, tables: str, state: str = "CA") -> DataFrame:
-    """Summary rows of one state (default CA)."""
-    return D.scope_lookup(dashboard_summary(spark, tables), "state", state)
+    """Summary rows of one state (default CA), computed from that state's inputs only."""
+    return P.state_summary(
+        read_table(spark, tables, "provider_enrollments"), read_table(spark, tables, "utilization_lines"), state
+    )
 
 
 SCOPE_LOOKUP_SQL = f"SELECT * FROM ({DASHBOARD_SUMMARY_SQL}) WHERE state = 'CA'"

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.lenient import lenient_bigint, lenient_double, lenient_int
 from claimflow.functions.text import quote, zip5
 from claimflow.operators.columns import fill_defaults, rename_columns, standardize_columns
-from claimflow.operators.joins import BROADCAST_ROW_LIMIT, lookup_join
+from claimflow.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, lookup_join
 from claimflow.operators.reshape import (
     collapse_by_key,
     dedupe_by_key,
@@ -159,3 +159,21 @@ def summary_from_merged(merged: DataFrame, numeric_codes: bool = True) -> DataFr
 def summary_from_raw(providers: DataFrame, utilization: DataFrame, numeric_codes: bool = True) -> DataFrame:
     """Stage 2's summary straight from the raw inputs, with no event table."""
     return summary_from_merged(merged_rows(providers, utilization), numeric_codes)
+
+
+def state_summary(providers: DataFrame, utilization: DataFrame, state: str, numeric_codes: bool = False) -> DataFrame:
+    """The summary rows of one state, computed from that state's inputs only.
+
+    The directory is filtered to the state at the scan; utilization is
+    narrowed to the state's clinicians before the roll-up by a semi-join
+    (broadcast when a count shows the clinician list is small enough, so the
+    raw utilization rows are filtered where they are read).  The rows equal
+    the full summary's rows for the state.
+    """
+    prov = prepare_providers(providers).where(F.col("state") == F.lit(state))
+    util = prepare_utilization(utilization)
+    clinicians = prov.select("npi").distinct()
+    side = F.broadcast(clinicians) if fits_broadcast(clinicians) else clinicians
+    util = util.join(side, ["npi"], "left_semi")
+    merged = merge_providers_utilization(collapse_providers(prov), rollup_utilization(util))
+    return summary_from_merged(merged, numeric_codes)

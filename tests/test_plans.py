@@ -30,7 +30,20 @@ def test_no_python_in_plans(spark, small_tables, job):
 
 def test_state_filter_reaches_directory_scan(spark, small_tables):
     plan = _plan(dashboard.scope_lookup(spark, small_tables, "CA"))
-    assert "PushedFilters: [IsNotNull(state), EqualTo(state,CA)" in plan or "EqualTo(state,CA)" in plan, plan
+    assert "EqualTo(state,CA)" in plan, plan
+    assert "LeftSemi" in plan, plan
+
+
+@pytest.mark.parametrize("state", ["CA", "WI", "ZZ"])
+def test_state_summary_equals_filtered_summary(spark, odd_tables, state):
+    from claimflow.plans import dashboard as D
+    from claimflow.plans import pipeline as P
+    from claimflow.sources.files import read_table
+
+    prov, util = read_table(spark, odd_tables, "provider_enrollments"), read_table(spark, odd_tables, "utilization_lines")
+    narrow = P.state_summary(prov, util, state)
+    full = D.scope_lookup(P.summary_from_raw(prov, util, numeric_codes=False), "state", state)
+    assert narrow.exceptAll(full).count() == 0 and full.exceptAll(narrow).count() == 0
 
 
 def test_partitioned_events_prune_by_state(spark, small_tables):
