@@ -1,18 +1,15 @@
-"""Connected components of a bipartite graph, by min-label propagation.
-
-Nodes are the values of ``node`` (practices, say); two nodes are linked when
-some ``via`` value (a clinician) has edges to both.  Every node starts with
-its own value as label; each round a ``via`` takes the smallest label of its
-nodes and each node the smallest label of its ``via`` values.  When no label
-changes, every node holds the smallest node value of its component.
-
-Each round is two joins and two aggregations; the aggregations combine
-partially before their shuffles, so a node with very many edges (one huge
-practice) is reduced on the map side.  The label table has one row per node
-and is broadcast when a count shows it is small enough; otherwise the joins
-are shuffled and adaptive execution splits skewed keys.  Labels are
-checkpointed to the shared folder every round, so the plan does not grow
-with the number of rounds and a lost executor costs at most one round.
+"""Connected components of large graphs.
+
+The edges are rewritten in rounds until every node points straight at the
+smallest node of its component.  A round hangs each node's larger neighbours
+on the smallest node next to it, then hangs the node and its smaller
+neighbours on the smallest of them.  Both steps halve long paths, so even a
+chain of thousands of nodes needs few rounds, and there is no round limit.
+
+Minima are combined before their shuffle, and the joins back to the edges are
+plain equi-joins, in which adaptive execution splits a node with very many
+edges.  Every round is checkpointed to the shared folder: the plan doesn't
+grow with the rounds, and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -20,43 +17,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from claimflow.sources.workspace import checkpoint_root
 
 
-def bipartite_components(
-    edges: DataFrame,
-    node: str,
-    via: str,
-    max_rounds: int = 100,
-    broadcast_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node that has an edge to another one.
+
+    ``component`` is the smallest node reachable from ``node``, itself
+    included.  Direction, repeated edges, loops and NULLs don't matter.
+    """
+    checkpoint_root(edges.sparkSession)
+    pairs = (
+        edges.select(F.greatest(left, right).alias("big"), F.least(left, right).alias("small"))
+        .where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("big") != F.col("small")))
+        .distinct()
+        .checkpoint()
+    )
+    before, after = None, _state(pairs)
+    while before != after:
+        pairs = _hang_smaller(_hang_larger(pairs)).distinct().checkpoint()
+        before, after = after, _state(pairs)
+    roots = pairs.select(F.col("small").alias("node")).distinct()
+    return pairs.select(F.col("big").alias("node"), F.col("small").alias("component")).unionByName(
+        roots.withColumn("component", F.col("node"))
+    )
+
+
+def _state(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("big", "small"))).first())
+
+
+def _hang_larger(pairs: DataFrame) -> DataFrame:
+    """Each node's larger neighbours point at the smallest of the node and its neighbours."""
+    lowest = pairs.groupBy(F.col("big").alias("node")).agg(F.min("small").alias("lowest"))
+    return pairs.join(lowest, pairs["small"] == lowest["node"], "left").select(
+        "big", F.coalesce("lowest", "small").alias("small")
+    )
+
+
+def _hang_smaller(pairs: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours point at the smallest of them."""
+    lowest = pairs.groupBy(F.col("big").alias("node")).agg(F.min("small").alias("lowest"))
+    moved = pairs.join(lowest, pairs["big"] == lowest["node"]).select(F.col("small").alias("big"), F.col("lowest").alias("small"))
+    return moved.where(F.col("big") != F.col("small")).unionByName(
+        lowest.select(F.col("node").alias("big"), F.col("lowest").alias("small"))
+    )
+
+
+def bipartite_components(edges: DataFrame, node: str, via: str) -> DataFrame:
     """``(node, component)``: component is the smallest node value connected to it.
 
-    ``edges`` holds one row per (via, node) link; NULLs are ignored.
-    Raises ``RuntimeError`` if labels still change after ``max_rounds``.
+    Two nodes are linked when some ``via`` value has edges to both.  ``edges``
+    holds one row per (via, node) link; NULLs are ignored.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.select(F.col(via).alias("_v"), F.col(node).alias("_n")).where(
-        F.col("_v").isNotNull() & F.col("_n").isNotNull()
-    ).distinct().checkpoint()
-    labels = links.select("_n").distinct().withColumn("_c", F.col("_n")).checkpoint()
-    small = fits_broadcast(labels, broadcast_limit)
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_rounds):
-        per_via = links.join(side(labels), "_n").groupBy("_v").agg(F.min("_c").alias("_m"))
-        per_node = links.join(per_via, "_v").groupBy("_n").agg(F.min("_m").alias("_m"))
-        updated = (
-            labels.join(side(per_node), "_n", "left")
-            .select("_n", F.least(F.col("_c"), F.coalesce(F.col("_m"), F.col("_c"))).alias("_c"), (F.col("_m") < F.col("_c")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("_n", "_c")
-        if not changed:
-            return labels.select(F.col("_n").alias(node), F.col("_c").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    links = edges.select(F.col(via).alias("_v"), F.col(node).alias("_n")).dropna()
+    lowest = links.groupBy("_v").agg(F.min("_n").alias("_m"))
+    found = connected_components(links.join(lowest, "_v"), "_n", "_m")
+    nodes = links.select("_n").distinct()
+    return nodes.join(found, nodes["_n"] == found["node"], "left").select(
+        F.col("_n").alias(node), F.coalesce("component", "_n").alias("component")
+    )
