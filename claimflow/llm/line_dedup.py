@@ -37,7 +37,7 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     back, ahead = (_equal(F.col(side), F.col(f"first.{side}")) for side in ("before", "after"))
     found = later.select("key", F.explode(F.sequence(F.col("at") - back, F.col("at") + run - 1 + ahead)).alias("line"))
     deleted = found.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
-    split = docs.select(F.col(key).alias("key"), F.split(text, "\n", -1).alias("lines")).join(deleted, "key", "left")
+    split = docs.select(F.col(key).alias("key"), F.split(text, "\n", -1).alias("lines")).join(deleted.hint("merge"), "key", "left")
     none = F.array().cast("array<int>")
     numbers = F.when(F.size("lines") > 0, F.sequence(F.lit(0), F.size("lines") - 1))
     left = F.transform(F.array_except(numbers, F.coalesce("deleted", none)), lambda at: F.col("lines")[at])

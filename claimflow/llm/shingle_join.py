@@ -87,7 +87,9 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     chains = tiles.withColumn("before", before).where("before != low").select("before", "low").distinct()
     candidates = connected_components(chains, "before", "low").withColumnRenamed("node", "low")
     members = stored(classes.join(candidates, "low").select("id", "n", F.col("component").alias("group")), "shingle-candidates")
-    compared = rows.join(_blocks(members, percent), rows["key"] == F.col("id")).select("block", "id", "side", "text")
+    # As many as there are copies, so neither side is broadcast.
+    dealt = _blocks(members, percent).hint("merge")
+    compared = rows.join(dealt, rows["key"] == F.col("id")).select("block", "id", "side", "text")
     sorted_blocks = compared.repartition("block").sortWithinPartitions("block", "id")
     kind = docs.schema[key].dataType.simpleString()
     linked = sorted_blocks.mapInPandas(lambda batches: _linked(batches, words, percent), f"id {kind}, root {kind}")
