@@ -13,6 +13,7 @@ Words repeat, so a worker remembers a bounded number of pieces and words.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from claimflow.llm.known_words import ByWord, Known
+from claimflow.llm.known_words import ByWord
 
 #: The split pattern of the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,63 +39,60 @@ class ByteBpe:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self._split = _splitter()
-        self._pieces = Known(lambda piece: np.array(self.merge(piece.encode()), "<u4").tobytes())
-        self.encode = ByWord(lambda text: b"".join(map(self._pieces.__getitem__, self._split(text))))
+        self.encode = ByWord(_splitter(), lambda piece: array("I", self.merge(piece.encode())).tobytes())
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one piece."""
-        ranks = self.ranks
-        if piece in ranks:
-            return [ranks[piece]]
+        rank_of = self.ranks.get
+        whole = rank_of(piece)
+        if whole is not None:
+            return [whole]
         n = len(piece)
         size = 1 << (n - 1).bit_length()
         none = size << 40
         # A leaf holds rank * size + position, so that of equal ranks the leftmost is the least.
         tree = [none] * (2 * size)
         for at in range(n - 1):
-            rank = ranks.get(piece[at : at + 2])
+            rank = rank_of(piece[at : at + 2])
             if rank is not None:
                 tree[size + at] = rank * size + at
         for node in range(size - 1, 0, -1):
             left, right = tree[2 * node], tree[2 * node + 1]
             tree[node] = left if left < right else right
-        after, before = list(range(1, n + 2)), list(range(-1, n))
+        ids = [rank_of(piece[at : at + 1]) for at in range(n)]
+        after, before = list(range(1, n + 3)), list(range(-1, n + 1))
         while tree[1] < none:
-            at = tree[1] % size
+            rank, at = divmod(tree[1], size)
+            ids[at] = rank
             gone = after[at]
-            end = after[gone]
-            after[at] = end
-            if end < n:
-                before[end] = at
-            changed = [(gone, none), (at, self._pair(piece, at, end, after, size, none))]
-            if before[at] >= 0:
-                changed.append((before[at], self._pair(piece, before[at], at, after, size, none)))
-            for leaf, value in changed:
-                node = size + leaf
-                tree[node] = value
+            end = after[at] = after[gone]
+            before[end] = at
+            # The pair of the part that is gone, the one that starts here, and the one that ends here.
+            for first, last in ((gone, 0), (at, after[end] if end < n else 0), (before[at], end)):
+                if first < 0:
+                    continue
+                rank = rank_of(piece[first:last]) if last else None
+                least = none if rank is None else rank * size + first
+                node = size + first
+                if tree[node] == least:
+                    continue
+                tree[node] = least
                 while node > 1:
+                    beside = tree[node ^ 1]
                     node >>= 1
-                    left, right = tree[2 * node], tree[2 * node + 1]
-                    least = left if left < right else right
+                    if beside < least:
+                        least = beside
                     if tree[node] == least:
                         break
                     tree[node] = least
-        ids, at = [], 0
+        out, at = [], 0
         while at < n:
-            ids.append(ranks[piece[at : after[at]]])
+            out.append(ids[at])
             at = after[at]
-        return ids
-
-    def _pair(self, piece: bytes, at: int, second: int, after: list[int], size: int, none: int) -> int:
-        """The leaf of the pair made of the part at ``at`` and the one at ``second``."""
-        if second >= len(piece):
-            return none
-        rank = self.ranks.get(piece[at : after[second]])
-        return none if rank is None else rank * size + at
+        return out
 
 
 @lru_cache(maxsize=1)

@@ -1,15 +1,22 @@
-"""Encoding texts word by word, with a memory of the words met before."""
+"""Encoding texts word by word, with a bounded memory of the words met before."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from itertools import islice
 
-#: Entries that a worker remembers before it starts afresh, and the longest text that it remembers.
-KNOWN_LIMIT, KNOWN_LENGTH = 600_000, 64
+#: Entries that a memory holds at most, and the longest text that it remembers.
+KNOWN_LIMIT, KNOWN_LENGTH = 250_000, 64
+#: A word of Latin letters, of which all versions of Unicode agree that they are letters, and punctuation after it.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?|]*)").fullmatch
 
 
 class Known(dict):
-    """Remembers what ``find`` returned for a text."""
+    """Remembers what ``find`` returned for a text.
+
+    When full, it forgets the later half: frequent words were met early.
+    """
 
     def __init__(self, find: Callable[[str], bytes]):
         super().__init__()
@@ -18,7 +25,8 @@ class Known(dict):
     def __missing__(self, key: str) -> bytes:
         found = self.find(key)
         if len(self) >= KNOWN_LIMIT:
-            self.clear()
+            for late in list(islice(reversed(self), KNOWN_LIMIT // 2)):
+                del self[late]
         if len(key) <= KNOWN_LENGTH:
             self[key] = found
         return found
@@ -29,27 +37,34 @@ class _SpaceRun(Exception):
 
 
 class ByWord:
-    """Encodes whole texts by ``encode``, which must cut texts before each blank that precedes a word.
+    """Encodes whole texts by the pieces that the patterns of byte-level BPE cut them into.
 
-    The patterns of byte-level BPE do so: what lies between two blanks is
-    then encoded together with the first of them, whatever surrounds it.
-    Only in a run of white space do pieces reach over blanks; texts with such
-    runs are encoded at once.
+    These patterns cut before each blank that precedes a word: what lies
+    between two blanks is then encoded together with the first of them,
+    whatever surrounds it.  Only in a run of white space do pieces reach over
+    blanks; texts with such runs are cut at once.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
-        self.heads = Known(encode)
+    def __init__(self, cut: Callable[[str], list[str]], encode_piece: Callable[[str], bytes]):
+        self.cut = cut
+        self.pieces = Known(encode_piece)
         self.words = Known(self._word)
 
     def _word(self, word: str) -> bytes:
+        plain = _PLAIN_WORD(word)
+        if plain:
+            letters, marks = plain.groups()
+            return self.pieces[" " + letters] + (self.pieces[marks] if marks else b"")
         if not word or word[0].isspace():
             raise _SpaceRun
-        return self.encode(" " + word)
+        return self._cut(" " + word)
+
+    def _cut(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
 
     def __call__(self, text: str) -> bytes:
         head, *words = text.split(" ")
         try:
-            return self.heads[head] + b"".join(map(self.words.__getitem__, words))
+            return self._cut(head) + b"".join(map(self.words.__getitem__, words))
         except _SpaceRun:
-            return self.encode(text)
+            return self._cut(text)

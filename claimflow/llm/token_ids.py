@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from tokenizers import Tokenizer
 
-from claimflow.llm.known_words import ByWord, Known
+from claimflow.llm.known_words import ByWord
+
+
+def _printable() -> dict[int, str]:
+    """Bytes that aren't printable in Latin-1 stand as the characters from U+0100 on, in their order."""
+    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+_PRINTABLE = _printable()
 
 
 def id_type(vocabulary: int) -> np.dtype:
@@ -41,9 +51,14 @@ class TextIds:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
         self.kind = id_type(tokenizer.get_vocab_size())
-        cut, model = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model
-        pieces = Known(lambda piece: np.array([t.id for t in model.tokenize(piece)], self.kind).tobytes())
-        self.encode = ByWord(lambda text: b"".join([pieces[piece] for piece, _ in cut(text)]))
+        cut, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        code = {2: "H", 4: "I"}[self.kind.itemsize]
+
+        def encode_piece(piece: str) -> bytes:
+            """The model takes each byte of UTF-8 as a printable character of its own."""
+            return array(code, [token.id for token in tokenize(piece.encode().decode("latin-1").translate(_PRINTABLE))]).tobytes()
+
+        self.encode = ByWord(lambda text: [text[a:b] for _, (a, b) in cut(text)], encode_piece)
 
 
 @lru_cache(maxsize=2)
