@@ -25,7 +25,7 @@ THRESHOLD = 0.93
 #: The centres are fitted to so many vectors, and there are at most so many.
 SAMPLE, MOST_CELLS = 20_000, 2_000
 #: A vector visits the cells whose cosine with it is at most this much less than that of its home.
-MARGIN = 0.2
+MARGIN = 0.12
 #: Vectors of a cell that are compared at once.
 BLOCK = 4_000
 
