@@ -55,9 +55,8 @@ def _fold(key: str, folds: int) -> Column:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score, learned from the labels of four fifths of the documents."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
     held_out = _fold("doc_id", 5) == 0
-    model = toxicity.learn(docs.join(labels.where(~held_out), "doc_id"))
+    model = toxicity.learn(docs, _table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

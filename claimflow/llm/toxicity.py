@@ -56,15 +56,17 @@ class Model:
     weights: dict[int, float]
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic") -> Model:
-    """Fits a model to up to ``TRAINING_ROWS`` rows with a label of 0 or 1.
+def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic") -> Model:
+    """Fits a model to up to ``TRAINING_ROWS`` documents that ``labels`` gives a 0 or 1 by their ``key``.
 
-    Null texts count as empty, rows without a label don't count.  Which rows
-    are taken follows a hash of the text.  Without rows of both classes, the
-    model gives every text the share of toxic rows.
+    Which labels are taken follows a hash of the key, before any text is read.
+    Null texts count as empty.  Without documents of both classes, all texts
+    get the same score.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("toxic"))
-    sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(TRAINING_ROWS)
+    known = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
+    sample = F.broadcast(known.orderBy(F.xxhash64("key"), "key", "toxic").limit(TRAINING_ROWS))
+    texts = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    sample = texts.join(sample, "key").select("toxic", "text")
     found = sample.mapInPandas(_featured, "toxic int, features binary").toPandas()
     toxic = found["toxic"].to_numpy(float)
     if not 0 < toxic.sum() < len(toxic):
