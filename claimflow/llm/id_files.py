@@ -27,7 +27,7 @@ from claimflow.llm.huffman import RUN, Code, code_lengths
 from claimflow.llm.storage import stored
 
 #: Ids after which a block is closed.
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 _BLOCKS = "part int, first long, keys array<long>, sizes array<long>, starts array<long>, checkpoints binary, coded binary"
 
 

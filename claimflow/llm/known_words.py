@@ -7,7 +7,7 @@ from collections.abc import Callable
 from itertools import islice
 
 #: Entries that a memory holds at most, and the longest text that it remembers.
-KNOWN_LIMIT, KNOWN_LENGTH = 250_000, 64
+KNOWN_LIMIT, KNOWN_LENGTH = 150_000, 64
 #: A word of Latin letters, of which all versions of Unicode agree that they are letters, and punctuation after it.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?|]*)").fullmatch
 
