@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from itertools import islice
+from typing import Any
 
 #: Entries that a memory holds at most, and the longest text that it remembers.
 KNOWN_LIMIT, KNOWN_LENGTH = 150_000, 64
@@ -18,11 +19,11 @@ class Known(dict):
     When full, it forgets the later half: frequent words were met early.
     """
 
-    def __init__(self, find: Callable[[str], bytes]):
+    def __init__(self, find: Callable[[str], Any]):
         super().__init__()
         self.find = find
 
-    def __missing__(self, key: str) -> bytes:
+    def __missing__(self, key: str) -> Any:
         found = self.find(key)
         if len(self) >= KNOWN_LIMIT:
             for late in list(islice(reversed(self), KNOWN_LIMIT // 2)):

@@ -34,8 +34,8 @@ from claimflow.operators.graph import connected_components
 
 #: Words in a shingle, and the least similarity in hundredths.
 WORDS, PERCENT = 5, 80
-#: Sets of a candidate group that are compared at once.
-BLOCK = 512
+#: Shingles of the sets that a task holds of one part of a candidate group.
+BLOCK = 1 << 21
 #: Bits of the signatures, in words of 64.
 _SIGNATURE = 32
 #: Each band of set sizes ends at this multiple of its start; at most the reciprocal of the least similarity would do, too.
@@ -175,7 +175,7 @@ def _sliced(own: np.ndarray, band: int, percent: int) -> np.ndarray:
 def _blocks(members: DataFrame, percent: int) -> DataFrame:
     """Deals candidate groups into blocks to compare: ``block``, ``id`` and ``side``.
 
-    A group of up to ``BLOCK`` sets is a block, all of ``side`` 0.  In a larger
+    A group of up to ``BLOCK`` shingles is a block, all of ``side`` 0.  In a larger
     one, sets are banded by size, so that linked ones lie in the same band or
     in neighbouring ones, and the bands are cut into parts of about ``BLOCK``.
     Each two parts of such bands make a block of sides 1 and 2, and each part is
@@ -183,7 +183,7 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
     """
     band = F.floor(F.log("n") / math.log(100 / min(percent, 99)) + 1e-9).cast("int")
     banded = members.withColumn("band", band)
-    counts = banded.groupBy("group", "band").agg(F.count(F.lit(1)).alias("count"))
+    counts = banded.groupBy("group", "band").agg(F.sum("n").alias("count"))
     sizes = counts.groupBy("group").agg(
         F.sum("count").alias("size"), F.map_from_entries(F.collect_list(F.struct("band", F.ceil(F.col("count") / BLOCK).cast("int")))).alias("parts")
     )

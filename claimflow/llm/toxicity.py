@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.llm.known_words import Known
+
 #: Terms that can stand for each other in a sentence. Each list begins with a neutral one.
 IDENTITY_TERMS = (
     ("people", "women", "men", "muslims", "jews", "christians", "hindus", "atheists", "immigrants", "refugees", "gays", "lesbians", "blacks", "whites", "asians"),
@@ -135,24 +137,8 @@ def score(text: Column, model: Model) -> Column:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        weights = _Weights(model.weights)
+        weights = Known(lambda token: sum(model.weights.get(f, 0.0) for f in features(token)))
         for texts in batches:
             yield pd.Series(_logistic(np.array([sum(map(weights.__getitem__, set(text.split())), model.intercept) for text in texts])))
 
     return scored(F.coalesce(text, F.lit("")))
-
-
-class _Weights(dict):
-    """The summed weights of the features of what stands between blanks."""
-
-    def __init__(self, weights: dict[int, float]):
-        super().__init__()
-        self.weights = weights
-
-    def __missing__(self, token: str) -> float:
-        found = sum(self.weights.get(f, 0.0) for f in features(token))
-        if len(self) >= 1_000_000:
-            self.clear()
-        if len(token) < 64:
-            self[token] = found
-        return found

@@ -103,7 +103,7 @@ def test_exact_groups_equal_brute_force_even_when_hashes_collide(docs, weak):
     assert all(row.kept == (row.doc_id == row.keep_id) for row in found)
 
 
-@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 512), (5, 80, 3), (1, 70, 2)])
+@pytest.mark.parametrize(("words", "percent", "block"), [(3, 90, 1 << 21), (5, 80, 200), (1, 70, 50)])
 def test_shingle_join_equals_brute_force(spark, monkeypatch, words, percent, block):
     monkeypatch.setattr(shingle_join, "BLOCK", block)
     texts = [*TEXTS]
