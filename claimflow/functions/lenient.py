@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimflow.functions.text import col_of
+from claimflow.functions.text import col_of, stripped
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), and an optional exponent.  No thousands separators.
@@ -25,13 +25,13 @@ INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]*)?$"
 
 def lenient_double(c: Column | str) -> Column:
     """Trimmed plain decimal text as a double, NULL for anything else."""
-    t = F.trim(col_of(c))
+    t = stripped(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
 def lenient_integer_text(c: Column | str) -> Column:
     """The integer part of trimmed ``[sign]digits[.fraction]`` text, else NULL."""
-    t = F.trim(col_of(c))
+    t = stripped(c)
     return F.when(t.rlike(INTEGER_PATTERN), F.regexp_extract(t, INTEGER_PATTERN, 1))
 
 

@@ -31,3 +31,8 @@ def percent_of(part: Column | str, total: Column | str) -> Column:
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_of(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def stripped(c: Column | str) -> Column:
+    """Text without the white space around it: blanks, tabs, line breaks and form feeds."""
+    return F.btrim(col_of(c), F.lit(" \t\n\r\v\f"))

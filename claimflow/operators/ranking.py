@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.text import col_of, percent_of
+from claimflow.sources.workspace import checkpoint_root
 
 
 def top_k_per_group(
@@ -57,11 +58,13 @@ def rank_in_large_groups(
     split across many partitions, each partition is sorted, and the rank is
     the position inside the partition plus the number of rows of the same
     group in earlier partitions.  The per-partition counts form a table of at
-    most (partitions + groups) rows, which is broadcast back.
+    most (partitions + groups) rows, which is broadcast back.  The sorted rows
+    are checkpointed, so that both steps see the same partitions.
 
     ``order`` must be a total order within the group (end it with a unique
     column) so the ranks are deterministic.
     """
+    checkpoint_root(df.sparkSession)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(group).asc(), *order]
     ordered = (
@@ -69,6 +72,7 @@ def rank_in_large_groups(
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
     blocks = ordered.groupBy("_pid", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -86,8 +86,8 @@ def expand_by_count(
 
     Each row is first cut into chunks of at most ``chunk`` copies (one chunk
     for almost every row).  The chunk rows, still one per chunk and so far
-    fewer than the output, are spread over the cluster by a hash of the row
-    and chunk number; each task then expands its chunks with a native
+    fewer than the output, are dealt evenly over the tasks, copies of
+    one row too; each task then expands its chunks with a native
     ``Generate``.  No array and no task grows with one very large count, and
     output volume per task is balanced however skewed the counts are.
 
@@ -106,7 +106,7 @@ def expand_by_count(
     # An explicit partition count: adaptive execution would otherwise merge
     # these partitions by their size before expansion, which hides the growth.
     partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunked.repartition(partitions, F.xxhash64(*[F.col(c) for c in cols], F.col("_chunk")))
+    spread = chunked.repartition(partitions)
     first = F.col("_chunk") * F.lit(chunk)
     last = F.least(first + F.lit(chunk), F.col("_n")) - 1
     return spread.select(*cols, explode(F.when(F.col("_n").isNotNull(), F.sequence(first, last))).alias(serial))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.lenient import lenient_bigint, lenient_double, lenient_int
-from claimflow.functions.text import percent_of
+from claimflow.functions.text import percent_of, stripped
 from claimflow.operators.ranking import rank_in_large_groups
 from claimflow.operators.reshape import weighted_count
 from claimflow.plans.schema import DRUG_FLAG, HOSPITAL_CCN, HOSPITAL_LBN
@@ -135,7 +135,7 @@ def secondary_specialty_rows(providers: DataFrame) -> DataFrame:
     pieces = providers.where(F.col("all_secondary_specialties").isNotNull()).select(
         "npi", F.explode(F.split("all_secondary_specialties", ",")).alias("_piece")
     )
-    trimmed = pieces.select("npi", F.trim("_piece").alias("specialty"))
+    trimmed = pieces.select("npi", stripped("_piece").alias("specialty"))
     return trimmed.where(F.col("specialty") != "").distinct()
 
 

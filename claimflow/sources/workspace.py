@@ -32,7 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "intermediate tables and checkpoints"
             )
         root = tempfile.mkdtemp(prefix="claimflow-")
-        spark.conf.set(_CONF_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

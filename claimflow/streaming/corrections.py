@@ -15,11 +15,10 @@ on shared storage, so a stopped job resumes after its last committed batch.
 * ``run_late_watermark_stream`` closes each reported day once the watermark
   passes it and drops corrections that arrive later.
 
-De-duplication keys on ``update_id`` together with ``received_at``:
-redeliveries are identical copies, and a watermark on ``received_at`` lets
-the de-duplication state expire instead of growing with the whole feed.
-A copy that arrives after its state has expired is older than the
-watermark and is dropped as late, which is again what de-duplication wants.
+De-duplication keys on ``update_id`` alone and never expires, so it doesn't
+matter how late, in what order or in which batch a correction arrives.  Its
+state, one id for each correction, is kept in the checkpoint folder; with the
+RocksDB state store, executors hold it on disk rather than in memory.
 """
 
 from __future__ import annotations
@@ -33,9 +32,6 @@ from claimflow.plans.corrections import UtilizationStore, change_kind
 from claimflow.plans.schema import UPDATE_COLUMNS, UPDATES_SCHEMA
 from claimflow.sources.files import write_parquet
 
-# How far behind the newest arrival a redelivered copy may still come.
-REDELIVERY_DELAY = "1 day"
-
 
 def update_stream(
     spark: SparkSession,
@@ -52,9 +48,9 @@ def update_stream(
     return reader.parquet(folder)
 
 
-def without_redeliveries(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """One row per update id, with bounded state (see the module notes)."""
-    return stream.withWatermark("received_at", delay).dropDuplicates(["update_id", "received_at"])
+def without_redeliveries(stream: DataFrame) -> DataFrame:
+    """One row per update id (see the module notes)."""
+    return stream.dropDuplicates(["update_id"])
 
 
 def run_upsert_stream(stream: DataFrame, store: UtilizationStore, checkpoint: str) -> None:
@@ -72,10 +68,10 @@ def run_upsert_stream(stream: DataFrame, store: UtilizationStore, checkpoint: st
     query.awaitTermination()
 
 
-def run_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str, delay: str = REDELIVERY_DELAY) -> None:
+def run_dedupe_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Append the de-duplicated feed to the Parquet table at ``out_path``."""
     query = (
-        without_redeliveries(stream, delay)
+        without_redeliveries(stream)
         .select(*UPDATE_COLUMNS)
         .writeStream.format("parquet")
         .option("path", out_path)
@@ -95,7 +91,7 @@ def daily_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, delay: str = REDELIVERY_DELAY) -> None:
+def run_daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
     """Keep running daily counts; each batch replaces ``out_path`` with the full table.
 
     The counts are a small table (days times change types), so complete
@@ -106,7 +102,7 @@ def run_daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, d
         write_parquet(batch, out_path)
 
     query = (
-        daily_counts(without_redeliveries(stream, delay))
+        daily_counts(without_redeliveries(stream))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)

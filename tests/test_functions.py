@@ -54,3 +54,8 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(day) == "2018-01-02"
+
+
+def test_tabs_and_line_breaks_around_numbers_are_ignored(spark):
+    row = spark.createDataFrame([("\t12.5\r\n", "\n7\t")], "a string, b string").select(lenient_double("a"), lenient_int("b")).first()
+    assert tuple(row) == (12.5, 7)

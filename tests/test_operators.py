@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from claimflow.operators.columns import standardize_columns, union_by_name
-from claimflow.operators.graph import bipartite_components
+from claimflow.operators.graph import bipartite_components, connected_components
 from claimflow.operators.joins import join_audit
 from claimflow.operators.profiling import dataset_profile, duplicate_report, top_duplicates
 from claimflow.operators.ranking import rank_in_large_groups
@@ -165,3 +165,15 @@ def test_fits_broadcast_checks_rows_and_bytes(spark):
     assert estimated_row_bytes(df) == 16 + 8 + 20
     assert fits_broadcast(df, limit=100) and not fits_broadcast(df, limit=99)
     assert not fits_broadcast(df, max_bytes=44 * 50)
+
+
+def test_a_chain_of_500_nodes_is_one_component(spark):
+    edges = spark.range(500).selectExpr("(id * 7919) % 501 AS a", "((id + 1) * 7919) % 501 AS b")
+    found = connected_components(edges, "a", "b").collect()
+    assert len(found) == 501 and {row.component for row in found} == {0}
+
+
+def test_copies_of_one_row_are_expanded_by_all_tasks(spark):
+    rows = spark.range(2000).selectExpr("'same' AS name", "3.0D AS n")
+    sizes = [r["count"] for r in expand_by_count(rows, "n", partitions=8).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6000 and len(sizes) == 8 and max(sizes) < 2 * min(sizes)

@@ -88,8 +88,13 @@ def test_conflicts_same_with_and_without_broadcast(spark, odd_tables):
     from claimflow.sources.files import read_table
 
     providers = P.prepare_providers(read_table(spark, odd_tables, "provider_enrollments"))
-    filtered, unfiltered = collapse_conflicts(providers), collapse_conflicts(providers, broadcast_limit=0)
-    assert filtered.exceptAll(unfiltered).count() == 0 and unfiltered.exceptAll(filtered).count() == 0
+    broadcast = sorted(collapse_conflicts(providers).collect(), key=str)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        assert sorted(collapse_conflicts(providers).collect(), key=str) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_csv_reads_text_exactly(spark):

@@ -135,3 +135,19 @@ def test_watermark_drops_corrections_after_their_day_closed(spark):
     got = {str(r.day): r.updates for r in spark.read.parquet(out).where(F.col("change_type") == "UPSERT").collect()}
     assert got.get("2018-01-01") == 1
     assert got.get("2018-01-09") == 1
+
+
+def test_corrections_out_of_order_over_several_files_and_a_restart_are_all_kept(spark, odd_tables):
+    feed = spark.read.parquet(os.path.join(odd_tables, "utilization_updates.parquet"))
+    ids = feed.select("update_id").distinct().count()
+    work = tempfile.mkdtemp(prefix="claimflow-feed-")
+    parts = feed.randomSplit([1.0] * 4, seed=5)
+    for half in (parts[:2], parts[2:]):
+        for part in half:
+            part.coalesce(1).write.mode("append").parquet(f"{work}/feed")
+        stream = S.update_stream(spark, f"{work}/feed", max_files_per_batch=1)
+        S.run_dedupe_stream(stream, f"{work}/single", f"{work}/single-progress")
+        S.run_daily_counts_stream(stream, f"{work}/counts", f"{work}/counts-progress")
+    single = spark.read.parquet(f"{work}/single")
+    assert single.count() == single.select("update_id").distinct().count() == ids
+    assert spark.read.parquet(f"{work}/counts").agg(F.sum("updates")).first()[0] == ids
