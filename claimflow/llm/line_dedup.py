@@ -3,8 +3,10 @@
 Every ``RUN`` consecutive lines of a document have a hash.  Of each ``WINDOW``
 consecutive hashes the least is a fingerprint.  Two equal runs of
 ``RUN + WINDOW - 1`` lines or more have the same windows, and so share a
-fingerprint at the same place; single lines that many documents share are
-left alone.
+fingerprint at the same place.  A line of ``LONG`` words or more is a
+fingerprint of its own, so every repeated passage of whole lines with twice as
+many words is found, however few lines it has.  Short lines that many
+documents share are left alone.
 
 Each fingerprint is joined to its first position in the corpus, and the match
 is extended both ways, by up to ``WINDOW - 1`` lines that the fingerprint
@@ -21,21 +23,28 @@ from pyspark.sql import functions as F
 from claimflow.llm.storage import stored
 
 RUN, WINDOW = 2, 2
+#: Words of a line that is deleted even if only this line repeats.
+LONG = 25
 
 
-def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", run: int = RUN, window: int = WINDOW) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", run: int = RUN, window: int = WINDOW, long: int = LONG) -> DataFrame:
     """A row for each row of ``docs``: ``key``, ``text`` without the repeated runs, ``n_lines`` before and the ``deleted`` line numbers from 0.
 
     Documents are taken in the order of ``key``, which should be unique.  The
     first place of a run stays, also within a document.  Null texts stay
     null and empty ones empty; a text that repeats wholly becomes empty.
     """
-    lines = docs.select(F.col(key).alias("key"), F.transform(F.split(text, "\n", -1), lambda line: F.xxhash64(line)).alias("lines"))
-    marks = stored(fingerprints(lines.where(F.size("lines") >= run), run, window), "line-marks")
+    split = F.split(text, "\n", -1)
+    lines = docs.select(
+        F.col(key).alias("key"),
+        F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
+        F.transform(split, lambda line: F.regexp_count(line, F.lit(r"\S+")) >= long).alias("long"),
+    )
+    marks = stored(fingerprints(lines.where(F.size("lines") > 0), run, window), "line-marks")
     first = marks.groupBy("mark").agg(F.min(F.struct("key", "at", "before", "after")).alias("first"))
     later = marks.join(first, "mark").where(F.struct("key", "at") > F.struct("first.key", "first.at"))
     back, ahead = (_equal(F.col(side), F.col(f"first.{side}")) for side in ("before", "after"))
-    found = later.select("key", F.explode(F.sequence(F.col("at") - back, F.col("at") + run - 1 + ahead)).alias("line"))
+    found = later.select("key", F.explode(F.sequence(F.col("at") - back, F.col("at") + F.col("length") - 1 + ahead)).alias("line"))
     deleted = found.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
     split = docs.select(F.col(key).alias("key"), F.split(text, "\n", -1).alias("lines")).join(deleted.hint("merge"), "key", "left")
     none = F.array().cast("array<int>")
@@ -47,24 +56,30 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 
 def fingerprints(lines: DataFrame, run: int, window: int) -> DataFrame:
-    """``mark``, ``key``, ``at`` (its first line) and the lines next to it: ``before``, nearest first, and ``after``."""
+    """``mark``, ``key``, ``at`` (its first line), ``length`` in lines, and the lines next to it: ``before``, nearest first, and ``after``."""
     count = F.size("lines") - run + 1
-    hashes = F.transform(F.sequence(F.lit(0), count - 1), lambda at: F.xxhash64(F.slice("lines", at + 1, run)))
+    starts = F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("lines", at + 1, run)))
     hashed = lines.withColumn("hashes", hashes)
 
     def least(at: Column) -> Column:
         """Whether the hash at this place is the least of a window that holds it."""
-        starts = F.sequence(F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, count - window), F.lit(0)))
-        return F.exists(starts, lambda start: F.col("hashes")[at] == F.array_min(F.slice("hashes", start + 1, window)))
+        windows = F.sequence(F.greatest(at - window + 1, F.lit(0)), F.greatest(F.least(at, count - window), F.lit(0)))
+        return F.exists(windows, lambda start: F.col("hashes")[at] == F.array_min(F.slice("hashes", start + 1, window)))
+
+    def sized(places: Column, length: int) -> Column:
+        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(length).alias("length")))
 
-    chosen = hashed.withColumn("at", F.explode(F.filter(F.sequence(F.lit(0), count - 1), least)))
+    alone = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda at: F.col("long")[at])
+    chosen = hashed.select("*", F.inline(F.concat(sized(F.filter(starts, least), run), sized(alone, 1))))
     first = F.greatest(F.col("at") - window + 1, F.lit(0))
     return chosen.select(
-        F.col("hashes")[F.col("at")].alias("mark"),
+        F.xxhash64(F.slice("lines", F.col("at") + 1, F.col("length"))).alias("mark"),
         "key",
         "at",
+        "length",
         F.reverse(F.slice("lines", first + 1, F.col("at") - first)).alias("before"),
-        F.slice("lines", F.col("at") + run + 1, window - 1).alias("after"),
+        F.slice("lines", F.col("at") + F.col("length") + 1, F.lit(window - 1)).alias("after"),
     )
 
 

@@ -126,6 +126,14 @@ def test_shingle_join_equals_brute_force(spark, monkeypatch, words, percent, blo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component, strict=True))}
 
 
+def test_a_long_line_goes_even_alone(spark):
+    passage = " ".join(f"word{i}" for i in range(50))
+    short = " ".join(f"word{i}" for i in range(20))
+    texts = [passage, f"a\n{passage}\nb", f"c\n{short}\nd", f"e\n{short}\nf", f"{passage} more"]
+    found = {r.doc_id: r.text for r in line_dedup.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {0: passage, 1: "a\nb", 2: texts[2], 3: texts[3], 4: texts[4]}
+
+
 def test_repeated_runs_of_lines_go_but_single_lines_stay(spark):
     run = "first line\nsecond line\nthird line\nfourth line"
     texts = [f"a\n{run}\nb", f"c\nsecond line\nd\n{run}", run, f"{run}\nx\n{run}", None, "", "x"]
