@@ -25,6 +25,13 @@ def dashboard_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 DASHBOARD_SUMMARY_SQL = summary_sql(False)
 
+
+def _procedures(spark: SparkSession, tables: str) -> DataFrame:
+    """What the measures add up: the rows of the dashboard summary before they are grouped."""
+    merged = P.merged_rows(read_table(spark, tables, "provider_enrollments"), read_table(spark, tables, "utilization_lines"))
+    return P.procedure_rows(merged, numeric_codes=False)
+
+
 _SCOPED_SQL = f"""
 WITH t AS ({DASHBOARD_SUMMARY_SQL}),
 s AS (
@@ -51,7 +58,7 @@ SCOPE_LOOKUP_SQL = f"SELECT * FROM ({DASHBOARD_SUMMARY_SQL}) WHERE state = 'CA'"
 
 def procedure_share(spark: SparkSession, tables: str) -> DataFrame:
     """Non-drug procedures per scope and code, with their share of the scope."""
-    return D.code_share(dashboard_summary(spark, tables), drugs=False)
+    return D.code_share(_procedures(spark, tables), drugs=False)
 
 
 def _share_sql(drug: bool) -> str:
@@ -73,7 +80,7 @@ PROCEDURE_SHARE_SQL = _share_sql(False)
 
 def drug_share(spark: SparkSession, tables: str) -> DataFrame:
     """Drug procedures per scope and code, with their share of the scope's drugs."""
-    return D.code_share(dashboard_summary(spark, tables), drugs=True)
+    return D.code_share(_procedures(spark, tables), drugs=True)
 
 
 DRUG_SHARE_SQL = _share_sql(True)
@@ -81,7 +88,7 @@ DRUG_SHARE_SQL = _share_sql(True)
 
 def top_specialties(spark: SparkSession, tables: str) -> DataFrame:
     """Five most common primary specialties per scope, in distinct clinicians."""
-    return D.top_by_clinicians(dashboard_summary(spark, tables), "primary_specialty", 5)
+    return D.top_by_clinicians(_procedures(spark, tables), "primary_specialty", 5)
 
 
 def _top_sql(column: str) -> str:
@@ -103,7 +110,7 @@ TOP_SPECIALTIES_SQL = _top_sql("primary_specialty")
 
 def top_schools(spark: SparkSession, tables: str) -> DataFrame:
     """Five most common medical schools per scope, in distinct clinicians."""
-    return D.top_by_clinicians(dashboard_summary(spark, tables), "medical_school_name", 5)
+    return D.top_by_clinicians(_procedures(spark, tables), "medical_school_name", 5)
 
 
 TOP_SCHOOLS_SQL = _top_sql("medical_school_name")
@@ -111,7 +118,7 @@ TOP_SCHOOLS_SQL = _top_sql("medical_school_name")
 
 def practice_top_codes(spark: SparkSession, tables: str) -> DataFrame:
     """Ten codes performed most often in each practice, with the practice name."""
-    return D.top_codes_per_practice(dashboard_summary(spark, tables), 10)
+    return D.top_codes_per_practice(_procedures(spark, tables), 10)
 
 
 PRACTICE_TOP_CODES_SQL = f"""
@@ -129,7 +136,7 @@ FROM r JOIN n USING (practice) WHERE rank <= 10
 
 def top_codes_per_state(spark: SparkSession, tables: str) -> DataFrame:
     """Ten codes performed most often in each state."""
-    return D.top_codes_per_state(dashboard_summary(spark, tables), 10)
+    return D.top_codes_per_state(_procedures(spark, tables), 10)
 
 
 TOP_CODES_PER_STATE_SQL = f"""
@@ -143,7 +150,7 @@ SELECT * FROM r WHERE rank <= 10
 
 def scope_totals(spark: SparkSession, tables: str) -> DataFrame:
     """Clinicians, procedures and drug share per scope."""
-    return D.scope_totals(dashboard_summary(spark, tables))
+    return D.scope_totals(_procedures(spark, tables))
 
 
 SCOPE_TOTALS_SQL = (
@@ -159,7 +166,7 @@ FROM s GROUP BY scope_type, scope_value
 
 def specialty_code_mix(spark: SparkSession, tables: str) -> DataFrame:
     """Procedures per specialty and code with the code's share of the specialty."""
-    return D.specialty_code_mix(dashboard_summary(spark, tables))
+    return D.specialty_code_mix(_procedures(spark, tables))
 
 
 SPECIALTY_CODE_MIX_SQL = f"""
@@ -171,7 +178,7 @@ SELECT *, 100.0 * procedures / sum(procedures) OVER (PARTITION BY primary_specia
 
 def code_reach_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct clinicians and procedures per state and code."""
-    return D.code_reach_by_state(dashboard_summary(spark, tables))
+    return D.code_reach_by_state(_procedures(spark, tables))
 
 
 CODE_REACH_BY_STATE_SQL = f"""

@@ -136,10 +136,31 @@ def summary_projection(df: DataFrame, numeric_codes: bool = True) -> list:
     return [exprs.get(c, F.col(c)).alias(c) for c in S.SUMMARY_KEYS]
 
 
-def procedure_summary(events: DataFrame, numeric_codes: bool = True) -> DataFrame:
-    """Count events per summary group (non-NULL ``number_of_services``)."""
-    keyed = events.select(*summary_projection(events, numeric_codes), "number_of_services")
-    return keyed.groupBy(*S.SUMMARY_KEYS).agg(F.count("number_of_services").cast("bigint").alias("number_procedures"))
+def procedure_summary(events: DataFrame, numeric_codes: bool = True, with_score: bool = False) -> DataFrame:
+    """Count events per summary group (non-NULL ``number_of_services``).
+
+    ``with_score`` keeps the clinician's quality score, as a number, as one
+    more column to group by; it is NULL where no score can be read.
+    """
+    columns, keys = summary_projection(events, numeric_codes), list(S.SUMMARY_KEYS)
+    if with_score:
+        columns.append(lenient_double("final_mips_score").alias("final_mips_score"))
+        keys.insert(keys.index("all_secondary_specialties") + 1, "final_mips_score")
+    keyed = events.select(*columns, "number_of_services")
+    return keyed.groupBy(*keys).agg(F.count("number_of_services").cast("bigint").alias("number_procedures"))
+
+
+def procedure_rows(merged: DataFrame, numeric_codes: bool = True) -> DataFrame:
+    """The summary's columns for each merged row that has events, not grouped.
+
+    Sums of ``number_procedures``, distinct counts and maxima over these rows
+    equal those over the summary, but need no grouping by its 31 columns, and
+    the scans read only the columns that a measure uses.
+    """
+    services = F.col("number_of_services")
+    return merged.where(positive_count(services)).select(
+        *summary_projection(merged, numeric_codes), weighted_count(services).alias("number_procedures")
+    )
 
 
 def summary_from_merged(merged: DataFrame, numeric_codes: bool = True) -> DataFrame:
@@ -149,11 +170,8 @@ def summary_from_merged(merged: DataFrame, numeric_codes: bool = True) -> DataFr
     service: rows with no positive count contribute nothing and groups
     without any such row do not appear.
     """
-    services = F.col("number_of_services")
-    keyed = merged.where(positive_count(services)).select(
-        *summary_projection(merged, numeric_codes), weighted_count(services).alias("_w")
-    )
-    return keyed.groupBy(*S.SUMMARY_KEYS).agg(F.sum("_w").cast("bigint").alias("number_procedures"))
+    rows = procedure_rows(merged, numeric_codes)
+    return rows.groupBy(*S.SUMMARY_KEYS).agg(F.sum("number_procedures").cast("bigint").alias("number_procedures"))
 
 
 def summary_from_raw(providers: DataFrame, utilization: DataFrame, numeric_codes: bool = True) -> DataFrame:
