@@ -70,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     summarize.add_argument("summary_out")
     summarize.add_argument("--master", default=None)
     summarize.add_argument("--replace", action="store_true", help="replace SUMMARY_OUT if it exists")
+    summarize.add_argument("--with-score", action="store_true", help="keep the quality score in the summary")
     args = parser.parse_args(argv)
     if args.command in ("seed", "summarize"):
         from claimflow.plans.stage_files import run_seed_stage, run_summary_stage
@@ -78,7 +79,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "seed":
             run_seed_stage(spark, args.providers_csv, args.utilization_csv, args.events_out, replace=args.replace)
         else:
-            run_summary_stage(spark, args.events_path, args.quality_csv, args.summary_out, replace=args.replace)
+            run_summary_stage(spark, args.events_path, args.quality_csv, args.summary_out, replace=args.replace, with_score=args.with_score)
         return 0
     jobs = available_jobs()
     if args.command == "list":

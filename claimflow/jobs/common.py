@@ -84,8 +84,9 @@ WHERE w.op IS NULL OR w.op = 'UPSERT')
 """
 
 
-def summary_sql(numeric_codes: bool = True, lines: str = "utilization_lines") -> str:
-    """The summary: merged rows weighted by ceil(services), grouped by 31 columns."""
+def summary_sql(numeric_codes: bool = True, lines: str = "utilization_lines", with_score: bool = False) -> str:
+    """The summary: merged rows weighted by ceil(services), grouped by 31 columns and the score, if wanted."""
+    scores = f"LEFT JOIN (SELECT npi, max({sql_double('final_mips_score')}) AS score FROM quality_scores GROUP BY npi) q USING (npi)"
 
     def code(c: str) -> str:
         return sql_bigint(c) if numeric_codes else c
@@ -97,12 +98,12 @@ SELECT {sql_bigint('npi')} AS npi, {sql_bigint('group_practice_pac_id')} AS grou
   {code('hcpcs_code')} AS hcpcs_code, medical_school_name,
   {sql_bigint('graduation_year', 'INTEGER')} AS graduation_year, primary_specialty,
   secondary_specialty_1, secondary_specialty_2, secondary_specialty_3, secondary_specialty_4,
-  all_secondary_specialties, {ccn}, {lbn}, organization_legal_name AS private_practice_name,
+  all_secondary_specialties, {'score AS final_mips_score, ' if with_score else ''}{ccn}, {lbn}, organization_legal_name AS private_practice_name,
   {sql_bigint('number_of_group_practice_members', 'INTEGER')} AS number_of_group_practice_members,
   line_1_street_address, line_2_street_address, city, state, substr(zip_code, 1, 5) AS zip_code,
   phone_number, hcpcs_description, hcpcs_drug_indicator,
   CAST(sum(CAST(ceil(number_of_services) AS BIGINT)) AS BIGINT) AS number_procedures
-FROM ({merged_sql(lines)}) m
+FROM ({merged_sql(lines)}) m {scores if with_score else ''}
 WHERE number_of_services > 0 AND NOT isnan(number_of_services) AND NOT isinf(number_of_services)
 GROUP BY ALL
 """

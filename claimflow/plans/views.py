@@ -30,3 +30,14 @@ def register_stage_views(spark: SparkSession, tables: str) -> list[str]:
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)
+
+
+def register_event_views(spark: SparkSession, tables: str) -> None:
+    """Register ``prov`` (directory), ``util`` (utilization) and ``visits`` (one row per service performed).
+
+    All are lazy: a query over ``visits`` computes the columns that it names.
+    """
+    providers, utilization = (read_table(spark, tables, name) for name in ("provider_enrollments", "utilization_lines"))
+    providers.createOrReplaceTempView("prov")
+    utilization.createOrReplaceTempView("util")
+    P.seed_events(providers, utilization).createOrReplaceTempView("visits")
