@@ -10,13 +10,17 @@ documents share are left alone.
 
 Each fingerprint is joined to its first position in the corpus, and the match
 is extended both ways, by up to ``WINDOW - 1`` lines that the fingerprint
-carries along: beyond these, a longer run has its next fingerprint.  The
-first position is found by a minimum that is combined before the shuffle, so a
+carries along: beyond these, a longer run has its next fingerprint.  Where other
+lines stand next to the first position, the fingerprint is joined again together
+with its own neighbours, to the first position that has the same ones.  First
+positions are found by minima that are combined before the shuffle, so a
 passage in a third of all documents isn't gathered anywhere.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +46,11 @@ def delete_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     )
     marks = stored(fingerprints(lines.where(F.size("lines") > 0), run, window), "line-marks")
     first = marks.groupBy("mark").agg(F.min(F.struct("key", "at", "before", "after")).alias("first"))
-    later = marks.join(first, "mark").where(F.struct("key", "at") > F.struct("first.key", "first.at"))
     back, ahead = (_equal(F.col(side), F.col(f"first.{side}")) for side in ("before", "after"))
-    found = later.select("key", F.explode(F.sequence(F.col("at") - back, F.col("at") + F.col("length") - 1 + ahead)).alias("line"))
+    later = marks.join(first, "mark").where(F.struct("key", "at") > F.struct("first.key", "first.at"))
+    later = stored(later.select(*marks.columns, back.alias("back"), ahead.alias("ahead")), "line-repeats")
+    spans = later.select("key", (F.col("at") - F.col("back")).alias("start"), (F.col("at") + F.col("length") - 1 + F.col("ahead")).alias("end"))
+    found = spans.union(_repeated_elsewhere(later)).select("key", F.explode(F.sequence("start", "end")).alias("line"))
     deleted = found.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("deleted"))
     split = docs.select(F.col(key).alias("key"), F.split(text, "\n", -1).alias("lines")).join(deleted.hint("merge"), "key", "left")
     none = F.array().cast("array<int>")
@@ -83,6 +89,24 @@ def fingerprints(lines: DataFrame, run: int, window: int) -> DataFrame:
     )
 
 
+def _repeated_elsewhere(later: DataFrame) -> DataFrame:
+    """``key``, ``start`` and ``end`` of neighbouring lines that differ from those at the fingerprint's first position, but stand next to it at another earlier one."""
+
+    def longer(side: str, equal: str, start: Callable[[Column], Column], end: Callable[[Column], Column]) -> Column:
+        """The fingerprint with each number of neighbours that its first position doesn't have."""
+        numbers = F.when(F.size(side) > F.col(equal), F.sequence(F.col(equal) + 1, F.size(side))).otherwise(F.array().cast("array<int>"))
+        return F.transform(
+            numbers, lambda n: F.struct(F.xxhash64(F.lit(side), "mark", F.slice(side, F.lit(1), n)).alias("passage"), start(n).alias("start"), end(n).alias("end"))
+        )
+
+    last = F.col("at") + F.col("length") - 1
+    before = longer("before", "back", lambda n: F.col("at") - n, lambda n: F.col("at") - 1)
+    after = longer("after", "ahead", lambda n: last + 1, lambda n: last + n)
+    passages = later.select("key", "at", F.inline(F.concat(before, after)))
+    first = passages.groupBy("passage").agg(F.min(F.struct("key", "at")).alias("first"))
+    return passages.join(first, "passage").where(F.struct("key", "at") > F.col("first")).select("key", "start", "end")
+
+
 def _equal(one: Column, other: Column) -> Column:
     """How many lines are equal before the first that isn't."""
     pairs = F.arrays_zip(one.alias("one"), other.alias("other"))

@@ -142,6 +142,29 @@ def test_repeated_runs_of_lines_go_but_single_lines_stay(spark):
     assert found[1].deleted == [3, 4, 5, 6] and found[0].deleted == []
 
 
+@pytest.mark.parametrize("window", [2, 3])
+def test_every_run_that_stands_anywhere_earlier_goes_whole(spark, window):
+    random = np.random.default_rng(window)
+    texts = [f"p{i}\nq{i}\nx{i}\ny{i}" for i in range(20)] + [f"{i}{n}\np{i}\nq{i}\nr{i}\ns{i}" for n in "ab" for i in range(20)]
+    texts += ["\n".join(random.choice(list("abcdef"), 12)) for _ in range(60)]
+
+    def repeated(length: int) -> dict[int, set[int]]:
+        seen, found = set(), defaultdict(set)
+        for i, text in enumerate(texts):
+            lines = text.split("\n")
+            for at in range(len(lines) - length + 1):
+                run = tuple(lines[at : at + length])
+                if run in seen:
+                    found[i] |= set(range(at, at + length))
+                seen.add(run)
+        return found
+
+    rows = line_dedup.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), window=window).collect()
+    promised, allowed = repeated(window + 1), repeated(2)
+    for row in rows:
+        assert promised[row.doc_id] <= set(row.deleted) <= allowed[row.doc_id]
+
+
 def test_the_longest_rule_decides(spark):
     rules = [url_filter.Rule("org/", "allow"), url_filter.Rule("a.org/x/", "block"), url_filter.Rule("b.com/", "block")]
     urls = [None, "no scheme", "http://A.Org/x/1?q#f", "https://w.a.org/X/1", "http://xorg/", "http://b.com?x", "ftp://w.b.com/"]
