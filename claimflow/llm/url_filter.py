@@ -3,7 +3,8 @@
 The URLs that rules decide are the labelled ones: gradient-boosted trees learn
 from them what blocked URLs look like, and judge the rest.  The features are
 lexical: length, depth, share of digits, entropy, number of parameters, and
-how often URLs with the same ending of the host or the path are blocked.
+how often URLs with the same ending of the host or the path are blocked, among
+all labelled ones.  Only the trees learn from a sample.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.storage import stored
 
-#: The most labelled URLs that the trees learn from.
+#: The most labelled URLs that the trees learn from, each counted once.
 TRAINING_ROWS = 10_000
 _TREES, _DEPTH = 10, 4
 #: Endings seen less often than this hardly differ from the average.
@@ -65,19 +66,21 @@ def judge(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str =
 def _learned(judged: DataFrame) -> DataFrame:
     """``judged`` with the ``guess`` of trees that learn from the URLs that have a rule."""
     labelled = judged.where(F.col("by").isNotNull()).withColumn("blocked", (F.col("by.verdict") == "block").cast("double"))
-    sample = stored(labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_ROWS), "labelled-urls")
-    share, least, most = sample.agg(F.avg("blocked"), F.min("blocked"), F.max("blocked")).first()
-    if least == most:
-        return judged.withColumn("guess", F.lit("block" if most else "allow"))
     endings = {"host": F.substring_index("host", ".", -2), "path": F.regexp_extract("path", r"\.([^./]*)$", 1)}
-    shares = {}
-    for name, ending in endings.items():
-        known = sample.groupBy(ending.alias(f"{name}_ending")).agg(((F.sum("blocked") + _PRIOR * share) / (F.count(F.lit(1)) + _PRIOR)).alias(f"{name}_blocked"))
-        shares[name] = stored(known, "url-endings")
+    counts = {
+        name: stored(labelled.groupBy(ending.alias(f"{name}_ending")).agg(F.sum("blocked").alias("blocks"), F.count(F.lit(1)).alias("urls")), "url-endings")
+        for name, ending in endings.items()
+    }
+    blocks, urls = counts["host"].agg(F.sum("blocks"), F.sum("urls")).first()
+    if not blocks or blocks == urls:
+        return judged.withColumn("guess", F.lit("block" if blocks else "allow"))
+    share = blocks / urls
+    shares = {name: known.select(f"{name}_ending", ((F.col("blocks") + _PRIOR * share) / (F.col("urls") + _PRIOR)).alias(f"{name}_blocked")) for name, known in counts.items()}
+    sample = stored(_sample(labelled), "labelled-urls")
 
     def featured(urls: DataFrame) -> DataFrame:
-        for name, ending in endings.items():  # no more endings than labelled URLs in the sample
-            urls = urls.withColumn(f"{name}_ending", ending).join(F.broadcast(shares[name]), f"{name}_ending", "left")
+        for name, ending in endings.items():
+            urls = urls.withColumn(f"{name}_ending", ending).join(shares[name], f"{name}_ending", "left")
         numbers = [*lexical(F.col("url"), F.col("path")), *(F.coalesce(f"{name}_blocked", F.lit(share)) for name in endings)]
         named = urls.select("*", *(x.cast("double").alias(f"feature_{i}") for i, x in enumerate(numbers)))
         return VectorAssembler(inputCols=[f"feature_{i}" for i in range(len(numbers))], outputCol="features").transform(named)
@@ -87,6 +90,13 @@ def _learned(judged: DataFrame) -> DataFrame:
     return guessed.withColumn("guess", F.when(F.col("prediction") == 1, "block").otherwise("allow"))
 
 
+def _sample(labelled: DataFrame) -> DataFrame:
+    """``TRAINING_ROWS`` different URLs, those with the least hashes; only hashes are shuffled to find them."""
+    place = F.xxhash64("url")
+    last = labelled.select(place.alias("place")).distinct().orderBy("place").limit(TRAINING_ROWS).agg(F.max("place")).first()[0]
+    return labelled.where(place <= last).dropDuplicates(["url"])
+
+
 def lexical(url: Column, path: Column) -> list[Column]:
     """Length, depth, share of digits, entropy of the characters in bits, and number of parameters."""
     length = F.greatest(F.length(url), F.lit(1))

@@ -175,6 +175,16 @@ def test_the_longest_rule_decides(spark):
     assert all(r.verdict in ("allow", "block") for r in rows.values())
 
 
+@pytest.mark.parametrize("copies", [1, 60])
+def test_hosts_and_copies_outside_the_sample_count(spark, monkeypatch, copies):
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 60)
+    rules = [url_filter.Rule(f"h{i}.com/known/", "block" if i % 2 else "allow") for i in range(40)]
+    urls = [f"http://h{i}.com/known/{n}" for i in range(40) for n in range(10)] * copies + [f"http://h{i}.com/other/{n}" for i in range(40) for n in range(3)]
+    rows = url_filter.judge(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null").collect()
+    assert len(rows) == 120
+    assert all(r.verdict == ("block" if int(r.host[1:-4]) % 2 else "allow") for r in rows)
+
+
 @pytest.mark.parametrize("block", [4000, 7])
 def test_vector_links_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vector_dedup, "BLOCK", block)
