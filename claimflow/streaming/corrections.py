@@ -13,7 +13,8 @@ on shared storage, so a stopped job resumes after its last committed batch.
 * ``run_daily_counts_stream`` keeps running counts per reported day and
   change type.
 * ``run_late_watermark_stream`` closes each reported day once the watermark
-  passes it and drops corrections that arrive later.
+  passes it and drops corrections that arrive later.  ``closed_and_open_days``
+  adds the days that are still open when the stream stops.
 
 De-duplication keys on ``update_id`` alone and never expires, so it doesn't
 matter how late, in what order or in which batch a correction arrives.  Its
@@ -143,3 +144,18 @@ def run_late_watermark_stream(stream: DataFrame, out_path: str, checkpoint: str,
         .start()
     )
     query.awaitTermination()
+
+
+def closed_and_open_days(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """The closed days at ``out_path``, and those the stopped stream still counts, marked as ``open``.
+
+    The open counts are read from the stream's state, which stays as it is:
+    when the stream goes on, they grow until their day closes.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    counting = operators.where("operatorName = 'stateStoreSave'").first()["operatorId"]
+    state = spark.read.format("statestore").option("operatorId", counting).load(checkpoint)
+    counts = state.select("key.*", "value.*").toDF("day_window", "change_type", "updates", "services")
+    still_open = counts.select(utc_date(F.col("day_window.start")).alias("day"), "change_type", "updates", "services")
+    closed = spark.read.schema(still_open.schema).parquet(out_path)
+    return closed.withColumn("open", F.lit(False)).unionByName(still_open.withColumn("open", F.lit(True)))

@@ -135,6 +135,8 @@ def test_watermark_drops_corrections_after_their_day_closed(spark):
     got = {str(r.day): r.updates for r in spark.read.parquet(out).where(F.col("change_type") == "UPSERT").collect()}
     assert got.get("2018-01-01") == 1
     assert got.get("2018-01-09") == 1
+    days = {(str(r.day), r.open): (r.updates, r.services) for r in S.closed_and_open_days(spark, out, checkpoint).collect()}
+    assert days == {("2018-01-01", False): (1, 1.0), ("2018-01-09", False): (1, 1.0), ("2018-01-10", False): (1, 1.0), ("2018-01-20", True): (1, 1.0)}
 
 
 def test_corrections_out_of_order_over_several_files_and_a_restart_are_all_kept(spark, odd_tables):
