@@ -1,20 +1,20 @@
-"""Encoding texts word by word, with a bounded memory of the words met before."""
+"""Bounded memories of the words met before."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 from typing import Any
 
-#: Entries that a memory holds at most, and the longest text that it remembers.
-KNOWN_LIMIT, KNOWN_LENGTH = 150_000, 64
-#: A word of Latin letters, of which all versions of Unicode agree that they are letters, and punctuation after it.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?|]*)").fullmatch
+#: Words that a memory holds, the longest that it remembers, and characters of text that are encoded at once.
+KNOWN_LIMIT, KNOWN_LENGTH, BATCH = 150_000, 64, 1 << 20
+_RUN = re.compile(r" \s").search
+_BEFORE_WORD = re.compile(r" (?=\S)").split
 
 
 class Known(dict):
-    """Remembers what ``find`` returned for a text.
+    """Remembers what ``find`` returned for a word.
 
     When full, it forgets the later half: frequent words were met early.
     """
@@ -33,39 +33,36 @@ class Known(dict):
         return found
 
 
-class _SpaceRun(Exception):
-    """The text has white space other than single blanks before words."""
-
-
 class ByWord:
-    """Encodes whole texts by the pieces that the patterns of byte-level BPE cut them into.
+    """Encodes texts by the pieces that the patterns of byte-level BPE cut them into.
 
-    These patterns cut before each blank that precedes a word: what lies
-    between two blanks is then encoded together with the first of them,
-    whatever surrounds it.  Only in a run of white space do pieces reach over
-    blanks; texts with such runs are cut at once.
+    These patterns cut before each blank that precedes a word, whatever
+    surrounds it.  So what lies between two such blanks is encoded together with
+    the first of them, once for all texts that are encoded at once.
+    ``encode_all`` encodes a list of texts.
     """
 
-    def __init__(self, cut: Callable[[str], list[str]], encode_piece: Callable[[str], bytes]):
-        self.cut = cut
-        self.pieces = Known(encode_piece)
-        self.words = Known(self._word)
-
-    def _word(self, word: str) -> bytes:
-        plain = _PLAIN_WORD(word)
-        if plain:
-            letters, marks = plain.groups()
-            return self.pieces[" " + letters] + (self.pieces[marks] if marks else b"")
-        if not word or word[0].isspace():
-            raise _SpaceRun
-        return self._cut(" " + word)
-
-    def _cut(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.cut(text)))
-
-    def __call__(self, text: str) -> bytes:
-        head, *words = text.split(" ")
-        try:
-            return self._cut(head) + b"".join(map(self.words.__getitem__, words))
-        except _SpaceRun:
-            return self._cut(text)
+    def __init__(self, encode_all: Callable[[list[str]], list[bytes]]):
+        self.encode_all = encode_all
+        self.known: dict[str, bytes] = {}
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        start = size = 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= BATCH or i == len(texts):
+                yield from self._encoded(texts[start:i])
+                start, size = i, 0
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
+        words = [_BEFORE_WORD(text) if _RUN(text) else text.split(" ") for text in texts]
+        heads = [own.pop(0) for own in words]
+        new = [word for word in set().union(*words) if word not in self.known]
+        codes = self.encode_all([f" {word}" for word in new] + heads)
+        self.known.update(zip(new, codes))
+        out = [head + b"".join(map(self.known.__getitem__, own)) for head, own in zip(codes[len(new) :], words, strict=True)]
+        for long in (word for word in new if len(word) > KNOWN_LENGTH):
+            del self.known[long]
+        if len(self.known) > KNOWN_LIMIT:
+            self.known = dict(islice(self.known.items(), KNOWN_LIMIT // 2))
+        return out

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from claimflow.llm import byte_bpe, exact_dedup, id_files, language, line_dedup, packing, shingle_join, token_ids, toxicity, url_filter, vector_dedup
+from claimflow.llm import byte_bpe, exact_dedup, id_files, language, line_dedup, packing, shingle_join, token_alignment, token_ids, toxicity, url_filter, vector_codes, vector_dedup, warc
 from claimflow.sources.workspace import new_folder
 
 #: The hosts and paths that are decided by hand.
@@ -115,3 +115,29 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.components(_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def coded_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as sixteen codes of a byte, in hexadecimal, with its error and that of all embeddings with its label."""
+    codes, books = vector_codes.compress(_table(spark, tables_dir, "embeddings"))
+    code = F.lower(F.hex("code")).alias("code")
+    return codes.select("vec_id", code, "error", F.col("group_error").alias("label_error"), F.lit(vector_codes.digest(books)).alias("codebooks_sha256"))
+
+
+def token_translations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how common the links between their ids are in all."""
+    return token_alignment.translations(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as it lies in WARC archives: whole, or as a reference to the page that holds the same content."""
+    folder = new_folder(spark, "archives")
+    warc.write_pages(_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_payloads(spark, folder)
+
+    def page(record: str) -> Column:
+        return F.regexp_extract(record, "^page:(.*)$", 1).try_cast("bigint")
+
+    return records.select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"), page("refers_to").alias("refers_to")
+    )

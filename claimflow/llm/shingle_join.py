@@ -28,7 +28,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimflow.llm.known_words import Known
 from claimflow.llm.storage import stored
 from claimflow.operators.graph import connected_components
 
@@ -52,11 +51,10 @@ class Shingles:
 
     def __init__(self, words: int):
         self.words = words
-        self.known = Known(xxhash.xxh3_64_intdigest)
 
     def __call__(self, text: str | None) -> np.ndarray:
         found = (text or "").encode().lower().split()
-        hashes = np.fromiter(map(self.known.__getitem__, found), np.uint64, len(found))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
         taken = min(self.words, len(found))
         if not taken:
             return hashes

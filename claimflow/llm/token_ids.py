@@ -22,15 +22,6 @@ from tokenizers import Tokenizer
 from claimflow.llm.known_words import ByWord
 
 
-def _printable() -> dict[int, str]:
-    """Bytes that aren't printable in Latin-1 stand as the characters from U+0100 on, in their order."""
-    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
-    return {b: chr(256 + i) for i, b in enumerate(others)}
-
-
-_PRINTABLE = _printable()
-
-
 def id_type(vocabulary: int) -> np.dtype:
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
 
@@ -41,7 +32,7 @@ def crc32(ids: np.ndarray) -> int:
 
 
 class TextIds:
-    """A text's ids, exactly those that the library gives without special tokens.
+    """Encodes texts to ids of ``kind``, exactly those that the library gives without special tokens.
 
     A text's strings that look like special tokens are ordinary text.
     """
@@ -51,14 +42,22 @@ class TextIds:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
         self.kind = id_type(tokenizer.get_vocab_size())
-        cut, tokenize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
         code = {2: "H", 4: "I"}[self.kind.itemsize]
+        self.encode = ByWord(lambda texts: [array(code, found.ids).tobytes() for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
 
-        def encode_piece(piece: str) -> bytes:
-            """The model takes each byte of UTF-8 as a printable character of its own."""
-            return array(code, [token.id for token in tokenize(piece.encode().decode("latin-1").translate(_PRINTABLE))]).tobytes()
+def token_bytes(tokenizer_file: str) -> list[bytes]:
+    """The bytes of text that each id stands for.
 
-        self.encode = ByWord(lambda text: [text[a:b] for _, (a, b) in cut(text)], encode_piece)
+    Bytes that aren't printable in Latin-1 are written as the characters from U+0100 on, in their order.
+    """
+    others = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
+    byte_of = {chr(b): b for b in range(256)} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab()
+    tokens = [b""] * (max(vocabulary.values()) + 1)
+    for token, i in vocabulary.items():
+        tokens[i] = bytes(byte_of[character] for character in token)
+    return tokens
 
 
 @lru_cache(maxsize=2)
@@ -74,6 +73,6 @@ def with_end(text: Column, tokenizer_file: str, end_id: int) -> Column:
         known = load(tokenizer_file)
         end = np.array([end_id], known.kind).tobytes()
         for batch in texts:
-            yield pd.Series([known.encode(x) + end for x in batch], dtype=object)
+            yield pd.Series([found + end for found in known.encode(batch.tolist())], dtype=object)
 
     return ids(F.coalesce(text, F.lit("")))
