@@ -33,10 +33,13 @@ _PADDING = b" " * 512
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", order: str = "doc_id") -> dict[str, bytes]:
     """The dictionary of each language, of up to ``EXCERPTS`` documents that are labelled with it.
 
-    The choice follows a hash of ``order``.  Rows without text or language don't count.
+    The choice follows a hash of ``order``, and so does the place of the excerpt in a
+    text: beginnings are often headers that many texts share.  Rows without text
+    or language don't count.
     """
+    place = F.pmod(F.xxhash64(F.lit("place"), F.col(order)), F.greatest(F.length(text) - EXCERPT, F.lit(0)) + 1).cast("int")
     excerpts = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.substring(text, 1, EXCERPT).alias("excerpt"), F.xxhash64(F.col(order)).alias("at")
+        F.col(lang).alias("lang"), F.substring(text, place + 1, F.lit(EXCERPT)).alias("excerpt"), F.xxhash64(F.col(order)).alias("at")
     )
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("at", "excerpt"))
     found = excerpts.withColumn("nth", nth).where(F.col("nth") <= EXCERPTS).orderBy("lang", "nth").toPandas()

@@ -117,10 +117,14 @@ def _hash(shingles: np.ndarray) -> np.ndarray:
 
 
 def _slices(band: int, percent: int) -> tuple[int, int]:
-    """For pairs whose smaller set lies in this band: the most shingles in which they can differ, and the slices, which are more."""
+    """For pairs whose smaller set lies in this band: the most shingles in which they can differ, and the slices, which are more.
+
+    The lower the similarity, the shorter are the slices.  Then more are spared,
+    because short slices can be empty.
+    """
     largest = math.ceil(_BAND ** (band + 1)) - 1
     differ = largest * (100 - percent) // percent
-    return differ, differ + differ // 16 + 1 + (differ > 0)
+    return differ, differ + differ * (100 - percent) ** 2 // 1600 + 1 + (differ > 0)
 
 
 def _tiles(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
