@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimflow.functions.lenient import lenient_bigint, lenient_double
 from claimflow.jobs.common import COLLAPSED_SQL, MERGED_SQL, ROLLUP_SQL, sql_bigint, sql_double, summary_sql
@@ -12,9 +13,10 @@ from claimflow.operators.reshape import dedupe_by_key, weighted_count
 from claimflow.operators.reshape import expand_by_count as expand
 from claimflow.plans import pipeline as P
 from claimflow.plans import schema as S
-from claimflow.sources.files import read_csv_text, read_parquet, read_table, write_csv_text, write_parquet
+from claimflow.sources.files import read_csv_text, read_parquet, read_table, write_csv_text
 from claimflow.sources.jdbc import jdbc_settings, read_jdbc, write_jdbc
-from claimflow.sources.workspace import checkpoint_root, new_folder
+from claimflow.sources.versions import VersionedTable
+from claimflow.sources.workspace import checkpoint_root, named_folder, new_folder
 
 
 def _providers(spark: SparkSession, tables: str) -> DataFrame:
@@ -109,12 +111,20 @@ WHERE n > 0 AND NOT isnan(n) AND NOT isinf(n)
 """
 
 
+def _replaced(spark: SparkSession, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> str:
+    """Store ``rows`` as the output of the job ``name``, replacing that of earlier runs; return their folder."""
+    table = VersionedTable(spark, named_folder(spark, name))
+    table.replace(rows, partition_by=partition_by)
+    return table.folders()[0]
+
+
+def _events(spark: SparkSession, tables: str) -> DataFrame:
+    return P.seed_events(_providers(spark, tables), _utilization(spark, tables))
+
+
 def store_events(spark: SparkSession, tables: str) -> str:
-    """Run stage 1 into a fresh folder under the checkpoint root; return its path."""
-    path = new_folder(spark, "events")
-    events = P.seed_events(_providers(spark, tables), _utilization(spark, tables))
-    write_parquet(events, path)
-    return path
+    """Run stage 1 and replace the stored events; return their folder."""
+    return _replaced(spark, "events", _events(spark, tables))
 
 
 def seed_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,16 +140,13 @@ WHERE m.number_of_services > 0 AND NOT isnan(m.number_of_services)
 
 
 def enrich_with_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Stored events with each clinician's quality score attached."""
-    events = read_parquet(spark, store_events(spark, tables))
-    return P.enrich_with_quality(events, _quality(spark, tables))
+    """Events with each clinician's quality score attached."""
+    return P.enrich_with_quality(_events(spark, tables), _quality(spark, tables))
 
 
 def summary_from_raw(spark: SparkSession, tables: str) -> DataFrame:
     """The stage 2 summary straight from the raw tables, stored as Parquet."""
-    path = new_folder(spark, "summary")
-    write_parquet(P.summary_from_raw(_providers(spark, tables), _utilization(spark, tables)), path)
-    return read_parquet(spark, path)
+    return read_parquet(spark, _replaced(spark, "summary_from_raw", P.summary_from_raw(_providers(spark, tables), _utilization(spark, tables))))
 
 
 SUMMARY_FROM_RAW_SQL = summary_sql(True)
@@ -170,15 +177,13 @@ def publish_summary(spark: SparkSession, summary_path: str, table: str = S.SUMMA
 def summary_publish(spark: SparkSession, tables: str) -> DataFrame:
     """Stage 2: score-enriched events counted per summary group, stored and published.
 
-    Events are written by stage 1 and read back; quality scores are reduced
-    to one row per clinician before they are attached.  The summary is
-    written as Parquet and, when a database connection is configured, loaded
-    into the serving table from that copy.
+    Quality scores are reduced to one row per clinician before they are
+    attached.  The events are counted as they arise and not stored.  The
+    summary replaces the stored one and, when a database connection is
+    configured, is loaded into the serving table from there.
     """
-    events = read_parquet(spark, store_events(spark, tables))
-    enriched = P.enrich_with_quality(events, _quality(spark, tables))
-    path = new_folder(spark, "summary")
-    write_parquet(P.procedure_summary(enriched), path)
+    enriched = P.enrich_with_quality(_events(spark, tables), _quality(spark, tables))
+    path = _replaced(spark, "summary", P.procedure_summary(enriched))
     publish_summary(spark, path)
     return read_parquet(spark, path)
 
@@ -232,14 +237,18 @@ def read_provider_csv(spark: SparkSession, tables: str) -> DataFrame:
 READ_PROVIDER_CSV_SQL = "SELECT * FROM provider_enrollments"
 
 
-def write_events_by_state(spark: SparkSession, tables: str) -> DataFrame:
-    """Events stored in one folder per state and read back (state from the folder names)."""
-    events = read_parquet(spark, store_events(spark, tables))
-    path = new_folder(spark, "events_by_state")
+def store_events_by_state(spark: SparkSession, tables: str) -> tuple[str, StructType]:
+    """Replace the stored events that lie in one folder per state; return their folder and schema."""
+    events = _events(spark, tables)
     # Rows of a state are brought together so each state folder gets few files;
     # the rebalance lets adaptive execution split a state holding much of the data.
-    write_parquet(events.hint("rebalance", "state"), path, partition_by=["state"])
-    return spark.read.schema(events.schema).parquet(path).select(*S.EVENT_COLUMNS)
+    return _replaced(spark, "events_by_state", events.hint("rebalance", "state"), ("state",)), events.schema
+
+
+def write_events_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """Events stored in one folder per state and read back (state from the folder names)."""
+    folder, schema = store_events_by_state(spark, tables)
+    return spark.read.schema(schema).parquet(folder).select(*S.EVENT_COLUMNS)
 
 
 WRITE_EVENTS_BY_STATE_SQL = SEED_EVENTS_SQL

@@ -84,3 +84,33 @@ def rank_in_large_groups(
     return ranked.withColumn(
         rank_name, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset")).cast("int")
     ).drop("_pid", "_pos", "_first", "_offset")
+
+
+def value_positions(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Where each distinct ``value`` of a group stands among the group's rows, without one task per group.
+
+    A row for each group and value: ``below`` (rows with a smaller value),
+    ``equal``, ``total`` and the group's exact ``median``.  Rows are first counted per
+    distinct value.  The counts are dealt by ranges of group and value and
+    added up within each range; what earlier ranges of the group hold is
+    added afterwards.  NULL values don't count.
+    """
+    checkpoint_root(df.sparkSession)
+    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("equal"))
+    # Checkpointed, so that both steps see the same ranges.
+    ranged = counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    within = F.sum("equal").over(Window.partitionBy(*groups, "_range").orderBy(value))
+    # At most a row for each group and for each range.
+    ranges = ranged.groupBy(*groups, "_range").agg(F.sum("equal").alias("_rows"))
+    by_group = Window.partitionBy(*groups)
+    earlier = F.sum("_rows").over(by_group.orderBy("_range")) - F.col("_rows")
+    known = ranges.select(*[F.col(g).alias(f"_{g}") for g in groups], F.col("_range").alias("_of"), earlier.alias("_earlier"), F.sum("_rows").over(by_group).alias("total"))
+    same = [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in groups] + [F.col("_range") == F.col("_of")]
+    placed = ranged.withColumn("_within", within).join(known, same).select(*groups, value, (F.col("_earlier") + F.col("_within") - F.col("equal")).alias("below"), "equal", "total")
+
+    def half_if_at(position: Column) -> Column:
+        return F.when((F.col("below") < position) & (position <= F.col("below") + F.col("equal")), F.col(value) / 2).otherwise(0.0)
+
+    middle = half_if_at(F.floor((F.col("total") + 1) / 2)) + half_if_at(F.floor(F.col("total") / 2) + 1)
+    medians = placed.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.sum(middle).alias("median"))
+    return placed.join(medians, same[:-1]).select(*groups, value, "below", "equal", "total", "median")

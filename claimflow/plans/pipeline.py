@@ -136,18 +136,22 @@ def summary_projection(df: DataFrame, numeric_codes: bool = True) -> list:
     return [exprs.get(c, F.col(c)).alias(c) for c in S.SUMMARY_KEYS]
 
 
-def procedure_summary(events: DataFrame, numeric_codes: bool = True, with_score: bool = False) -> DataFrame:
+def procedure_summary(events: DataFrame, numeric_codes: bool = True, with_score: bool = False, count_rows: str | None = None) -> DataFrame:
     """Count events per summary group (non-NULL ``number_of_services``).
 
     ``with_score`` keeps the clinician's quality score, as a number, as one
     more column to group by; it is NULL where no score can be read.
+    ``count_rows`` names one more column, which counts all rows of the group.
     """
     columns, keys = summary_projection(events, numeric_codes), list(S.SUMMARY_KEYS)
     if with_score:
         columns.append(lenient_double("final_mips_score").alias("final_mips_score"))
         keys.insert(keys.index("all_secondary_specialties") + 1, "final_mips_score")
     keyed = events.select(*columns, "number_of_services")
-    return keyed.groupBy(*keys).agg(F.count("number_of_services").cast("bigint").alias("number_procedures"))
+    counts = [F.count("number_of_services").cast("bigint").alias("number_procedures")]
+    if count_rows:
+        counts.append(F.count(F.lit(1)).alias(count_rows))
+    return keyed.groupBy(*keys).agg(*counts)
 
 
 def procedure_rows(merged: DataFrame, numeric_codes: bool = True) -> DataFrame:

@@ -40,3 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique path under the checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/claimflow/{purpose}/{uuid.uuid4().hex}"
+
+
+def named_folder(spark: SparkSession, name: str) -> str:
+    """The path under the checkpoint folder where a job keeps its output from run to run."""
+    return f"{checkpoint_root(spark)}/claimflow/{name}"

@@ -5,7 +5,7 @@ order.  Every job keeps its progress (and any state) in a checkpoint folder
 on shared storage, so a stopped job resumes after its last committed batch.
 
 * ``run_upsert_stream`` merges each micro-batch into the stored utilization
-  table.  ``foreachBatch`` may replay a batch after a failure; the merge is
+  table or the dashboard's totals.  ``foreachBatch`` may replay a batch after a failure; the merge is
   idempotent, so a replay changes nothing.
 * ``run_dedupe_stream`` drops redelivered messages and appends the
   de-duplicated feed to a Parquet table (the file sink commits each batch
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.lenient import lenient_double
 from claimflow.functions.text import utc_date
 from claimflow.plans.corrections import UtilizationStore, change_kind
+from claimflow.plans.live_totals import DashboardTotals
 from claimflow.plans.schema import UPDATE_COLUMNS, UPDATES_SCHEMA
 from claimflow.sources.files import write_parquet
 
@@ -54,8 +55,12 @@ def without_redeliveries(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["update_id"])
 
 
-def run_upsert_stream(stream: DataFrame, store: UtilizationStore, checkpoint: str) -> None:
-    """Merge the stream into ``store`` until the available input is consumed."""
+def run_upsert_stream(stream: DataFrame, store: UtilizationStore | DashboardTotals, checkpoint: str) -> None:
+    """Merge the stream into ``store`` until the available input is consumed.
+
+    ``store`` and ``checkpoint`` belong together: a run that is given both again
+    goes on after the last batch that was taken in.
+    """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         store.apply(batch)

@@ -68,7 +68,7 @@ def _state(df):
 
 
 def test_batch_merge(spark):
-    store = UtilizationStore(spark, tempfile.mkdtemp() + "/lines", buckets=4).create(spark.createDataFrame(LINES, LINE_SCHEMA))
+    store = UtilizationStore(spark, tempfile.mkdtemp() + "/lines").create(spark.createDataFrame(LINES, LINE_SCHEMA))
     feed = spark.createDataFrame([r for part in FEED for r in part], UPDATES_SCHEMA)
     store.apply(feed)
     assert _state(store.current()) == EXPECTED
@@ -77,7 +77,7 @@ def test_batch_merge(spark):
 
 
 def test_batches_in_any_order(spark):
-    store = UtilizationStore(spark, tempfile.mkdtemp() + "/lines", buckets=4).create(spark.createDataFrame(LINES, LINE_SCHEMA))
+    store = UtilizationStore(spark, tempfile.mkdtemp() + "/lines").create(spark.createDataFrame(LINES, LINE_SCHEMA))
     for part in reversed(FEED):
         store.apply(spark.createDataFrame(part, UPDATES_SCHEMA))
     assert _state(store.current()) == EXPECTED
@@ -86,7 +86,7 @@ def test_batches_in_any_order(spark):
 def test_upsert_stream_with_restart(spark):
     root = tempfile.mkdtemp()
     feed, checkpoint = os.path.join(root, "feed"), os.path.join(root, "checkpoint")
-    store = UtilizationStore(spark, os.path.join(root, "lines"), buckets=4).create(spark.createDataFrame(LINES, LINE_SCHEMA))
+    store = UtilizationStore(spark, os.path.join(root, "lines")).create(spark.createDataFrame(LINES, LINE_SCHEMA))
     _write_feed(spark, feed, FEED[:2])
     S.run_upsert_stream(S.update_stream(spark, feed, max_files_per_batch=1), store, checkpoint)
     _write_feed(spark, feed, FEED[2:])
