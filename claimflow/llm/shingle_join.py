@@ -8,11 +8,15 @@ No linked pair is missed, whatever the corpus looks like:
    slice share a tile; chains through the tiles join them to candidate groups.
    A passage that many documents share rarely fills a slice alone, so it
    doesn't draw them together.
-2. *Comparison.*  In each candidate group, hashed bitmaps of the sets bound
-   the overlap of two sets from above by bit counts.  Where the bound reaches
-   the similarity, the sorted arrays are intersected.  Sets that are linked
-   already, through others, aren't compared.  Large groups are compared in
-   blocks of sets of like size, so no task holds more than two blocks.
+2. *Bitmaps.*  In each candidate group, hashed bitmaps of the sets bound the
+   overlap of two sets from above by bit counts.  Where the bound reaches the
+   similarity, the two stay in a group.  Only bitmaps are shuffled for this.
+3. *Comparison.*  In the groups that are left, the sorted arrays are intersected
+   wherever the bitmaps allow a link.  Sets that are linked already, through
+   others, aren't compared.
+
+Large groups are compared in blocks of sets of like size, so no task holds more
+than two blocks.
 
 Equal sets are joined first and take part once.
 """
@@ -35,8 +39,8 @@ from claimflow.operators.graph import connected_components
 WORDS, PERCENT = 5, 80
 #: Shingles of the sets that a task holds of one part of a candidate group.
 BLOCK = 1 << 21
-#: Bits of the signatures, in words of 64.
-_SIGNATURE = 32
+#: Bits of the bitmaps, in words of 64.
+_BITMAP_WORDS = 32
 #: Each band of set sizes ends at this multiple of its start; at most the reciprocal of the least similarity would do, too.
 _BAND = 1.5
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,18 +83,20 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     sets = stored(rows.select("key", _described(F.col("text"), words).alias("set")).select("key", "set.*"), "shingle-sets")
     filled = sets.where("n > 0 and key is not null")
-    classes = stored(filled.groupBy("low", "high").agg(F.min("key").alias("id"), F.first("n").alias("n")), "shingle-classes")
+    same = filled.groupBy("low", "high").agg(F.min("key").alias("id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
+    classes = stored(same, "shingle-classes")
     tiles = rows.where("key is not null").select("text").mapInPandas(lambda batches: _tiles(batches, words, percent), "tile long, low long")
     before = F.lag("low").over(Window.partitionBy("tile").orderBy("low"))
     chains = tiles.withColumn("before", before).where("before != low").select("before", "low").distinct()
     candidates = connected_components(chains, "before", "low").withColumnRenamed("node", "low")
-    members = stored(classes.join(candidates, "low").select("id", "n", F.col("component").alias("group")), "shingle-candidates")
+    kind = f"id {docs.schema[key].dataType.simpleString()}, root {docs.schema[key].dataType.simpleString()}"
+    members = stored(classes.join(candidates, "low").select("id", "n", F.col("component").alias("group"), "bitmap"), "shingle-candidates")
+    near = _dealt(members, percent).mapInPandas(lambda batches: _linked(batches, None, percent), kind)
+    closer = connected_components(stored(near, "shingle-bitmaps"), "id", "root").withColumnRenamed("node", "id")
+    left = stored(members.join(closer, "id").select("id", "n", F.col("component").alias("group")), "shingle-near")
     # As many as there are copies, so neither side is broadcast.
-    dealt = _blocks(members, percent).hint("merge")
-    compared = rows.join(dealt, rows["key"] == F.col("id")).select("block", "id", "side", "text")
-    sorted_blocks = compared.repartition("block").sortWithinPartitions("block", "id")
-    kind = docs.schema[key].dataType.simpleString()
-    linked = sorted_blocks.mapInPandas(lambda batches: _linked(batches, words, percent), f"id {kind}, root {kind}")
+    with_text = left.hint("merge").join(rows.withColumnRenamed("key", "id"), "id")
+    linked = _dealt(with_text, percent).mapInPandas(lambda batches: _linked(batches, words, percent), kind)
     found = connected_components(linked, "id", "root").withColumnRenamed("node", "id")
     known = classes.join(found, "id", "left").select("low", "high", F.coalesce("component", "id").alias("component_id"))
     whole = sets.join(known, ["low", "high"], "left")
@@ -99,15 +105,15 @@ def components(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
 
 def _described(text: Column, words: int) -> Column:
-    """The size of a text's set, and a 128-bit hash of it in two halves."""
+    """The size of a text's set, a 128-bit hash of it in two halves, and its bitmap."""
 
-    @F.pandas_udf("n long, low long, high long")
+    @F.pandas_udf("n long, low long, high long, bitmap binary")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(words)
         for batch in batches:
             sets = [shingles(text) for text in batch]
             halves = np.array([_hash(x) for x in sets]).reshape(-1, 2)
-            yield pd.DataFrame({"n": [len(x) for x in sets], "low": halves[:, 0], "high": halves[:, 1]})
+            yield pd.DataFrame({"n": [len(x) for x in sets], "low": halves[:, 0], "high": halves[:, 1], "bitmap": [_bitmap(x).tobytes() for x in sets]})
 
     return described(text)
 
@@ -174,8 +180,14 @@ def _sliced(own: np.ndarray, band: int, percent: int) -> np.ndarray:
     return (tiles if filled.sum() <= differ else tiles[filled]).view(np.int64)
 
 
+def _dealt(members: DataFrame, percent: int) -> DataFrame:
+    """The sets of each block together, with all that is known of them."""
+    blocks = _blocks(members.select("id", "n", "group"), percent).hint("merge")
+    return blocks.join(members.drop("n", "group"), "id").repartition("block").sortWithinPartitions("block", "id")
+
+
 def _blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Deals candidate groups into blocks to compare: ``block``, ``id`` and ``side``.
+    """Deals candidate groups into blocks to compare: ``block``, ``id``, ``side`` and the set's size ``n``.
 
     A group of up to ``BLOCK`` shingles is a block, all of ``side`` 0.  In a larger
     one, sets are banded by size, so that linked ones lie in the same band or
@@ -206,38 +218,41 @@ def _blocks(members: DataFrame, percent: int) -> DataFrame:
             F.transform(parts_of(own - 1), lambda x: pair(own - 1, x, own, part, F.lit(2))),
         )
     )
-    return placed.select("id", "group", F.explode(dealt).alias("to")).select(
-        F.struct("group", "to.a", "to.b", "to.c", "to.d").alias("block"), "id", "to.side"
+    return placed.select("id", "n", "group", F.explode(dealt).alias("to")).select(
+        F.struct("group", "to.a", "to.b", "to.c", "to.d").alias("block"), "id", "to.side", "n"
     )
 
 
-def _linked(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
-    """For each set that links with another in its block, the smallest id that it is joined to there."""
-    shingles = Shingles(words)
+def _linked(batches: Iterator[pd.DataFrame], words: int | None, percent: int) -> Iterator[pd.DataFrame]:
+    """For each set that links with another in its block, the smallest id that it is joined to there.
+
+    Without ``words``, there are only bitmaps, and every link that they allow counts.
+    """
+    shingles = Shingles(words) if words else None
     block, held = None, []
     for batch in batches:
         found = []
-        for key, *row in zip(map(_as_tuple, batch["block"]), batch["id"], batch["side"], batch["text"], strict=True):
+        known = batch["text"].map(shingles) if shingles else batch["bitmap"]
+        for key, *row in zip(map(_as_tuple, batch["block"]), batch["id"], batch["side"], batch["n"], known, strict=True):
             if key != block:
-                found += _compare(held, percent)
+                found += _compare(held, percent, words is not None)
                 block, held = key, []
-            held.append((row[0], row[1], shingles(row[2])))
+            held.append(row)
         yield pd.DataFrame(found, columns=["id", "root"])
-    yield pd.DataFrame(_compare(held, percent), columns=["id", "root"])
+    yield pd.DataFrame(_compare(held, percent, words is not None), columns=["id", "root"])
 
 
 def _as_tuple(block) -> tuple:
     return tuple(block.values()) if isinstance(block, dict) else tuple(block)
 
 
-def _compare(members: list[tuple], percent: int) -> list[tuple]:
+def _compare(members: list[list], percent: int, exact: bool) -> list[tuple]:
     """Joins the linked sets of a block. Sets of one side other than 0 have been compared in another block."""
     if len(members) < 2:
         return []
-    members = sorted(members, key=lambda member: len(member[2]))
-    ids, sides, sets = zip(*members, strict=True)
-    sides, sizes = np.array(sides), np.array([len(x) for x in sets])
-    bits = np.stack([_signature(x) for x in sets])
+    ids, sides, sizes, sets = zip(*sorted(members, key=lambda member: member[2]), strict=True)
+    sides, sizes = np.array(sides), np.array(sizes)
+    bits = np.stack([_bitmap(x) if exact else np.frombuffer(x, np.uint64) for x in sets])
     roots = np.arange(len(sets))
     for at in range(1, len(sets)):
         first = np.searchsorted(sizes, -(-int(sizes[at]) * percent // 100))
@@ -249,8 +264,7 @@ def _compare(members: list[tuple], percent: int) -> list[tuple]:
         )
         for other in before[_similar(most, sizes[before] + sizes[at], percent)]:
             if roots[other] != roots[at]:
-                shared = len(np.intersect1d(sets[other], sets[at], assume_unique=True))
-                if _similar(shared, sizes[other] + sizes[at], percent):
+                if not exact or _similar(len(np.intersect1d(sets[other], sets[at], assume_unique=True)), sizes[other] + sizes[at], percent):
                     roots[roots == roots[at]] = roots[other]
     least = {}
     for root, own in zip(roots, ids, strict=True):
@@ -263,7 +277,7 @@ def _similar(shared: np.ndarray, total: np.ndarray, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (total - shared)
 
 
-def _signature(shingles: np.ndarray) -> np.ndarray:
-    bits = np.zeros(64 * _SIGNATURE, np.uint8)
-    bits[(shingles % np.uint64(64 * _SIGNATURE)).astype(np.int64)] = 1
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * _BITMAP_WORDS, np.uint8)
+    bits[(shingles % np.uint64(64 * _BITMAP_WORDS)).astype(np.int64)] = 1
     return np.packbits(bits).view(np.uint64)
