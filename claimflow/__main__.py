@@ -20,9 +20,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from claimflow.jobs import checks, corrections, dashboard, dimensions, models, profiling, stages
+from claimflow.jobs import checks, corrections, dashboard, dimensions, models, profiling, serving, stages
 
-JOB_MODULES = (profiling, stages, dashboard, dimensions, checks, corrections, models)
+JOB_MODULES = (profiling, stages, dashboard, dimensions, checks, corrections, serving, models)
 
 
 def available_jobs() -> dict[str, Callable]:

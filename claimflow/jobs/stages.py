@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from claimflow.functions.lenient import lenient_bigint, lenient_double
 from claimflow.jobs.common import COLLAPSED_SQL, MERGED_SQL, ROLLUP_SQL, sql_bigint, sql_double, summary_sql
 from claimflow.operators.columns import standardize_columns
-from claimflow.operators.reshape import dedupe_by_key, weighted_count
+from claimflow.operators.reshape import dedupe_by_key, expanded_rows, expansion_tasks, weighted_count
 from claimflow.operators.reshape import expand_by_count as expand
 from claimflow.plans import pipeline as P
 from claimflow.plans import schema as S
@@ -99,7 +99,9 @@ FROM utilization_lines
 
 def expand_by_count(spark: SparkSession, tables: str) -> DataFrame:
     """Each utilization line repeated once per service performed."""
-    return expand(_utilization(spark, tables), "number_of_services").select(*S.UTILIZATION_COLUMNS, "serial_no")
+    lines = _utilization(spark, tables)
+    tasks = expansion_tasks(lines, expanded_rows(lines, lenient_double("number_of_services")))
+    return expand(lines, "number_of_services", partitions=tasks).select(*S.UTILIZATION_COLUMNS, "serial_no")
 
 
 EXPAND_BY_COUNT_SQL = f"""

@@ -12,6 +12,8 @@ from claimflow.functions.text import col_of, quote
 
 # Services per line above this are expanded in bounded chunks (see expand_by_count).
 EXPAND_CHUNK = 10_000
+# Rows that a task makes when the number of tasks follows the output.
+ROWS_PER_TASK = 2_000_000
 
 
 def collapse_by_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
@@ -92,8 +94,7 @@ def expand_by_count(
     output volume per task is balanced however skewed the counts are.
 
     ``partitions`` sets the number of expansion tasks (default: the session's
-    shuffle partitions); size it to the expected output, for instance a few
-    million output rows per task.
+    shuffle partitions); ``expansion_tasks`` sizes it to the output.
     """
     value = col_of(count)
     if isinstance(count, str) and dict(df.dtypes).get(count) == "string":
@@ -115,3 +116,13 @@ def expand_by_count(
 def weighted_count(count: Column) -> Column:
     """Number of rows ``expand_by_count`` makes from one row with this count."""
     return F.when(positive_count(count), F.ceil(count).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
+
+
+def expansion_tasks(df: DataFrame, total: int) -> int:
+    """Tasks that expand rows of ``df`` to ``total`` rows: the session's shuffle partitions, or more for a large output."""
+    return max(-(-total // ROWS_PER_TASK), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def expanded_rows(df: DataFrame, count: Column) -> int:
+    """The number of rows that ``expand_by_count`` makes."""
+    return df.agg(F.sum(weighted_count(count))).first()[0] or 0

@@ -28,6 +28,8 @@ from claimflow.operators.reshape import (
     collapse_by_key,
     dedupe_by_key,
     expand_by_count,
+    expanded_rows,
+    expansion_tasks,
     positive_count,
     rollup_measures,
     weighted_count,
@@ -87,9 +89,13 @@ def merged_rows(providers: DataFrame, utilization: DataFrame) -> DataFrame:
 
 
 def seed_events(providers: DataFrame, utilization: DataFrame) -> DataFrame:
-    """Stage 1: one event per service performed (``serial_no`` 0..ceil(n)-1)."""
+    """Stage 1: one event per service performed (``serial_no`` 0..ceil(n)-1).
+
+    The events are added up first, because their number sets that of the tasks.
+    """
     merged = merged_rows(providers, utilization)
-    return expand_by_count(merged, "number_of_services").select(*S.EVENT_COLUMNS)
+    tasks = expansion_tasks(merged, expanded_rows(merged, F.col("number_of_services")))
+    return expand_by_count(merged, "number_of_services", partitions=tasks).select(*S.EVENT_COLUMNS)
 
 
 def quality_per_clinician(quality: DataFrame) -> DataFrame:
