@@ -39,6 +39,10 @@ from claimflow.operators.graph import connected_components
 WORDS, PERCENT = 5, 80
 #: Shingles of the sets that a task holds of one part of a candidate group.
 BLOCK = 1 << 21
+#: Tiles that a task gathers before it passes them on.
+_TILES = 1 << 18
+#: Sets that are compared with another one at first. Mostly, these link it with the others, too.
+_NEAREST = 64
 #: Bits of the bitmaps, in words of 64.
 _BITMAP_WORDS = 32
 #: Each band of set sizes ends at this multiple of its start; at most the reciprocal of the least similarity would do, too.
@@ -111,9 +115,9 @@ def _described(text: Column, words: int) -> Column:
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(words)
         for batch in batches:
-            sets = [shingles(text) for text in batch]
-            halves = np.array([_hash(x) for x in sets]).reshape(-1, 2)
-            yield pd.DataFrame({"n": [len(x) for x in sets], "low": halves[:, 0], "high": halves[:, 1], "bitmap": [_bitmap(x).tobytes() for x in sets]})
+            # One set at a time: those of a batch can take more memory than its texts.
+            rows = [(len(own), *map(int, _hash(own)), _bitmap(own).tobytes()) for own in map(shingles, batch)]
+            yield pd.DataFrame(rows, columns=["n", "low", "high", "bitmap"])
 
     return described(text)
 
@@ -137,7 +141,7 @@ def _tiles(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterato
     """A row for each slice of each distinct set: the tile that it shares with equal slices, and the set's hash."""
     shingles, seen = Shingles(words), set()
     for batch in batches:
-        tiles, owners = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        tiles, owners, made = [], [], 0
         for text in batch["text"]:
             own = shingles(text)
             low, high = map(int, _hash(own))
@@ -150,7 +154,12 @@ def _tiles(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iterato
                 found = _sliced(own, at, percent)
                 tiles.append(found)
                 owners.append(np.full(len(found), low))
-        yield pd.DataFrame({"tile": np.concatenate(tiles), "low": np.concatenate(owners)})
+                made += len(found)
+            if made >= _TILES:
+                yield pd.DataFrame({"tile": np.concatenate(tiles), "low": np.concatenate(owners)})
+                tiles, owners, made = [], [], 0
+        if made:
+            yield pd.DataFrame({"tile": np.concatenate(tiles), "low": np.concatenate(owners)})
 
 
 def _band(size: int) -> int:
@@ -232,7 +241,7 @@ def _linked(batches: Iterator[pd.DataFrame], words: int | None, percent: int) ->
     block, held = None, []
     for batch in batches:
         found = []
-        known = batch["text"].map(shingles) if shingles else batch["bitmap"]
+        known = map(shingles, batch["text"]) if shingles else batch["bitmap"]
         for key, *row in zip(map(_as_tuple, batch["block"]), batch["id"], batch["side"], batch["n"], known, strict=True):
             if key != block:
                 found += _compare(held, percent, words is not None)
@@ -258,14 +267,18 @@ def _compare(members: list[list], percent: int, exact: bool) -> list[tuple]:
         first = np.searchsorted(sizes, -(-int(sizes[at]) * percent // 100))
         before = np.arange(first, at)
         before = before[(sides[before] != sides[at]) | (sides[at] == 0)]
-        # Every bit that is set in one signature only stands for a shingle that the other set lacks.
-        most = np.minimum(
-            sizes[before] - np.bitwise_count(bits[before] & ~bits[at]).sum(1, dtype=np.int64), sizes[at] - np.bitwise_count(bits[at] & ~bits[before]).sum(1, dtype=np.int64)
-        )
-        for other in before[_similar(most, sizes[before] + sizes[at], percent)]:
-            if roots[other] != roots[at]:
-                if not exact or _similar(len(np.intersect1d(sets[other], sets[at], assume_unique=True)), sizes[other] + sizes[at], percent):
-                    roots[roots == roots[at]] = roots[other]
+        count = _NEAREST
+        while len(before := before[roots[before] != roots[at]]):
+            # The nearest in size first. What they link with needs no comparison.
+            near, before, count = before[-count:], before[:-count], 2 * count
+            # Every bit that is set in one signature only stands for a shingle that the other set lacks.
+            most = np.minimum(
+                sizes[near] - np.bitwise_count(bits[near] & ~bits[at]).sum(1, dtype=np.int64), sizes[at] - np.bitwise_count(bits[at] & ~bits[near]).sum(1, dtype=np.int64)
+            )
+            for other in near[_similar(most, sizes[near] + sizes[at], percent)][::-1]:
+                if roots[other] != roots[at]:
+                    if not exact or _similar(len(np.intersect1d(sets[other], sets[at], assume_unique=True)), sizes[other] + sizes[at], percent):
+                        roots[roots == roots[at]] = roots[other]
     least = {}
     for root, own in zip(roots, ids, strict=True):
         least[root] = min(own, least.get(root, own))

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -126,6 +127,20 @@ def test_shingle_join_equals_brute_force(spark, monkeypatch, words, percent, blo
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component, strict=True))}
 
 
+def test_near_copies_are_joined_with_few_comparisons_and_bounded_pieces(monkeypatch):
+    texts = [f"{sentence(1, 300)} end{i}" for i in range(400)]
+    monkeypatch.setattr(shingle_join, "_TILES", 1000)
+    pieces = list(shingle_join._tiles(iter([pd.DataFrame({"text": texts})]), 5, 80))
+    assert len({low for piece in pieces for low in piece["low"]}) == 400 and max(map(len, pieces)) < 2000
+
+    compared, count = [], np.bitwise_count
+    monkeypatch.setattr(shingle_join.np, "bitwise_count", lambda bits: compared.append(len(bits)) or count(bits))
+    shingles = shingle_join.Shingles(5)
+    members = [[i, 0, len(own), own] for i, own in enumerate(map(shingles, texts))]
+    assert sorted(shingle_join._compare(members, 80, True)) == [(i, 0) for i in range(1, 400)]
+    assert sum(compared) <= 2 * 64 * 400
+
+
 def test_a_long_line_goes_even_alone(spark):
     passage = " ".join(f"word{i}" for i in range(50))
     short = " ".join(f"word{i}" for i in range(20))
