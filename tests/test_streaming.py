@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from claimflow.jobs import corrections
 from claimflow.plans.corrections import UtilizationStore
 from claimflow.plans.schema import UPDATES_SCHEMA
 from claimflow.streaming import corrections as S
@@ -153,3 +154,12 @@ def test_corrections_out_of_order_over_several_files_and_a_restart_are_all_kept(
     single = spark.read.parquet(f"{work}/single")
     assert single.count() == single.select("update_id").distinct().count() == ids
     assert spark.read.parquet(f"{work}/counts").agg(F.sum("updates")).first()[0] == ids
+
+
+def test_a_feed_that_is_a_folder_of_files_reads_like_a_single_file(spark, small_tables):
+    folder = tempfile.mkdtemp(prefix="claimflow-tables-")
+    feed = spark.read.parquet(os.path.join(small_tables, "utilization_updates.parquet"))
+    feed.repartition(3).write.parquet(os.path.join(folder, "utilization_updates.parquet"))
+    for job in (corrections.updates_dedupe_stream, corrections.daily_correction_counts_stream):
+        got, want = (sorted(map(str, job(spark, tables).collect())) for tables in (folder, small_tables))
+        assert got == want and want
