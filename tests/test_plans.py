@@ -111,3 +111,50 @@ def test_csv_reads_text_exactly(spark):
     assert rows == [("02139", None, "ALPHA, INC.", 'O"BRIEN '), ("021390001", "SUITE 2", "BETA", "MÜLLER")]
     assert standardize_columns(read_csv_text(spark, folder)).columns == [
         "zip_code", "line_2_street_address", "organization_legal_name", "last_name"]
+
+
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    """Joins as they are planned for tables that are too large to broadcast."""
+    from claimflow.plans import pipeline as P
+
+    monkeypatch.setattr(P, "BROADCAST_ROW_LIMIT", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_scores_are_attached_without_a_shuffle_of_events(spark, small_tables, nothing_broadcast):
+    plan = _plan(stages.enrich_with_quality(spark, small_tables))
+    assert 0 <= plan.index("Generate explode") < plan.index("Exchange") < plan.index("SortMergeJoin"), plan
+
+
+def test_events_are_counted_before_scores_are_attached(spark, small_tables, nothing_broadcast):
+    from claimflow.plans import pipeline as P
+    from claimflow.sources.files import read_table
+
+    events = spark.read.parquet(stages.store_events(spark, small_tables))
+    summary = P.procedure_summary(events, with_score=True, quality=read_table(spark, small_tables, "quality_scores"))
+    plan = _plan(summary)
+    assert plan.index("SortMergeJoin") < plan.index("partial_count("), plan
+    assert summary.agg(F.sum("number_procedures")).first()[0] == events.count()
+
+
+def test_events_of_a_state_are_made_by_few_tasks(spark, small_tables):
+    from claimflow.plans import pipeline as P
+    from claimflow.sources.files import read_table
+
+    events = P.seed_events(*[read_table(spark, small_tables, name) for name in ("provider_enrollments", "utilization_lines")], near=["state"])
+    tasks = events.rdd.getNumPartitions()
+    made = events.select("state", F.spark_partition_id().alias("task")).distinct()
+    assert made.count() < made.select("state").distinct().count() + tasks
+
+
+def test_bags_of_codes_are_stored_for_the_models(spark):
+    from claimflow.plans.models import code_bags
+
+    rollup = spark.createDataFrame([("1", "a", 3.0), ("1", "b", None), ("2", None, 1.0)], "npi string, hcpcs_code string, number_of_services double")
+    bags = code_bags(rollup)
+    assert "Aggregate" not in _plan(bags)
+    assert {r.npi: sorted(r.codes) for r in bags.collect()} == {"1": ["a", "a", "a", "b"], "2": []}
