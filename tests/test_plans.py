@@ -158,3 +158,26 @@ def test_bags_of_codes_are_stored_for_the_models(spark):
     bags = code_bags(rollup)
     assert "Aggregate" not in _plan(bags)
     assert {r.npi: sorted(r.codes) for r in bags.collect()} == {"1": ["a", "a", "a", "b"], "2": []}
+
+
+def test_summary_is_counted_where_the_directory_meets_the_codes(spark, small_tables, nothing_broadcast):
+    from claimflow.plans import pipeline as P
+    from claimflow.sources.files import read_table
+
+    plan = _plan(P.summary_from_raw(*[read_table(spark, small_tables, name) for name in ("provider_enrollments", "utilization_lines")]))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange"), plan
+
+
+def test_summary_of_numbers_in_several_spellings(spark):
+    from claimflow.plans import pipeline as P
+    from claimflow.plans import schema as S
+
+    # Made up: 7 in two spellings, and two clinicians without a readable number.
+    ids = ["7", "07", "x", "y", None]
+    providers = spark.createDataFrame([{"npi": i, "city": city} for i in ids for city in ("A", "B")], ", ".join(f"{c} string" for c in S.PROVIDER_COLUMNS))
+    lines = [{"national_provider_identifier": i, "hcpcs_code": code, "number_of_services": n} for i in ids for code, n in (("1", "1.5"), ("2", "0"), ("01", "3"))]
+    utilization = spark.createDataFrame(lines, ", ".join(f"{c} string" for c in S.UTILIZATION_COLUMNS))
+    summary = P.summary_from_raw(providers, utilization)
+    assert sorted((r.npi or 0, r.city, r.hcpcs_code, r.number_procedures) for r in summary.collect()) == [(0, "A", 1, 10), (0, "B", 1, 10), (7, "A", 1, 10), (7, "B", 1, 10)]
+    merged = P.summary_from_merged(P.merged_rows(providers, utilization))
+    assert summary.exceptAll(merged).isEmpty() and merged.exceptAll(summary).isEmpty()
