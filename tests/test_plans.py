@@ -181,3 +181,8 @@ def test_summary_of_numbers_in_several_spellings(spark):
     assert sorted((r.npi or 0, r.city, r.hcpcs_code, r.number_procedures) for r in summary.collect()) == [(0, "A", 1, 10), (0, "B", 1, 10), (7, "A", 1, 10), (7, "B", 1, 10)]
     merged = P.summary_from_merged(P.merged_rows(providers, utilization))
     assert summary.exceptAll(merged).isEmpty() and merged.exceptAll(summary).isEmpty()
+
+
+def test_dashboard_summary_moves_no_merged_rows(spark, small_tables, nothing_broadcast):
+    plan = _plan(dashboard.dashboard_summary(spark, small_tables))
+    assert plan.index("SortMergeJoin") < plan.index("Exchange"), plan
