@@ -186,3 +186,11 @@ def test_summary_of_numbers_in_several_spellings(spark):
 def test_dashboard_summary_moves_no_merged_rows(spark, small_tables, nothing_broadcast):
     plan = _plan(dashboard.dashboard_summary(spark, small_tables))
     assert plan.index("SortMergeJoin") < plan.index("Exchange"), plan
+
+
+def test_month_ends_are_added_up_before_they_are_shuffled(spark, small_tables, nothing_broadcast):
+    from claimflow.jobs.corrections import month_end_restatement
+
+    plan = _plan(month_end_restatement(spark, small_tables))
+    assert plan.index("Generate explode") < plan.index("SortMergeJoin"), plan
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("Window")], plan
