@@ -68,6 +68,27 @@ def test_normalised_tables_restore_the_summary(spark, odd_tables):
         assert restored.select(*columns).distinct().count() == restored.select(f"{kind}_attributes_id").distinct().count()
 
 
+def test_facts_get_the_ids_of_their_attributes_without_a_join(spark, small_tables, tmp_path, monkeypatch):
+    plans, number = {}, jobs.serving._number
+
+    class Watched(VersionedTable):
+        def write(self, rows, kind="rows", *others, **options):
+            plans[kind] = rows._jdf.queryExecution().executedPlan().toString()
+            return super().write(rows, kind, *others, **options)
+
+    # The first numbers are all equal here, so that they have to be made anew.
+    monkeypatch.setattr(jobs.serving, "_number", lambda columns, attempt: number(columns, attempt) if attempt else F.lit(1).cast("bigint"))
+    summary, table = stages.summary_from_raw(spark, small_tables), Watched(spark, str(tmp_path))
+    jobs.serving.store_normalised(table, summary)
+    assert "Join" not in plans["facts"]
+    assert Counter(map(tuple, jobs.serving.restore_summary(table).select(*SUMMARY_COLUMNS).collect())) == Counter(map(tuple, summary.collect()))
+
+
+def test_ids_tell_null_from_values(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), (None, None), ("", None)], "x string, y string")
+    assert rows.select(jobs.serving._number(["x", "y"], 0)).distinct().count() == 4
+
+
 def test_a_state_is_read_from_its_own_files(spark, small_tables):
     rows = jobs.events_partition_pruning(spark, small_tables).collect()
     assert len({row.state for row in rows}) == len(rows) > 1
