@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from claimflow.operators import reshape
 from claimflow.operators.columns import standardize_columns, union_by_name
 from claimflow.operators.graph import bipartite_components, connected_components
 from claimflow.operators.joins import join_audit
 from claimflow.operators.profiling import dataset_profile, duplicate_report, top_duplicates
 from claimflow.operators.ranking import rank_in_large_groups
-from claimflow.operators.reshape import collapse_by_key, dedupe_by_key, expand_by_count, rollup_measures
+from claimflow.operators.reshape import collapse_by_key, dedupe_by_key, expand_by_count, rollup_measures, write_expanded
 
 
 def test_standardize_columns(spark):
@@ -177,3 +178,22 @@ def test_copies_of_one_row_are_expanded_by_all_tasks(spark):
     rows = spark.range(2000).selectExpr("'same' AS name", "3.0D AS n")
     sizes = [r["count"] for r in expand_by_count(rows, "n", partitions=8).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000 and len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
+def test_stored_copies_are_encoded_once_for_their_row(spark, tmp_path, monkeypatch):
+    """They equal the copies that Spark makes, also across row groups and tasks, and for stores that pyarrow can't open."""
+    rows = spark.createDataFrame([("a", 3.0, None), ("b", 0.0, "x"), (None, 1.5, "y"), ("a", 700_000.0, "z"), ("c", None, "z")], "id string, n double, other string")
+    wanted = expand_by_count(rows, "n").groupBy("id", "n", "other").agg(F.count("*"), F.min("serial_no"), F.max("serial_no"), F.count_distinct("serial_no")).collect()
+    for name, partitions in (("dealt", 3), ("undealt", None), ("spark", None)):
+        folder = f"{tmp_path}/{name}"
+        if name == "spark":
+            monkeypatch.setattr(reshape, "reachable", lambda folder: False)
+        write_expanded(rows, "n", folder, partitions=partitions)
+        write_expanded(rows, "n", folder, partitions=partitions, replace=True)
+        found = spark.read.parquet(folder)
+        assert found.columns == ["id", "n", "other", "serial_no"]
+        assert sorted(map(str, found.groupBy("id", "n", "other").agg(F.count("*"), F.min("serial_no"), F.max("serial_no"), F.count_distinct("serial_no")).collect())) == sorted(map(str, wanted))
+        written_as_rows = name == "spark"
+        assert any(file.name.endswith(".snappy.parquet") and file.stat().st_size > 10_000 for file in (tmp_path / name).iterdir()) == written_as_rows
+    write_expanded(rows.where("n = 0"), "n", f"{tmp_path}/none")
+    assert spark.read.parquet(f"{tmp_path}/none").count() == 0
