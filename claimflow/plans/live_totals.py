@@ -1,8 +1,8 @@
 """Dashboard totals that follow the correction feed.
 
 The utilization lines and the totals are logs of one stored table.  A batch of
-corrections adds its change set and, for the clinicians that it names, the
-difference between what they counted for before and after.  Adding up the
+corrections adds its change set and, for the clinicians and codes that it
+names, the difference between what they counted for before and after.  Adding up the
 differences gives the totals: as a clinician is counted by what it adds or
 takes away, distinct clinicians can leave again.
 
@@ -26,10 +26,11 @@ COUNTS = ["procedures", "clinicians"]
 
 def clinician_counts(providers: DataFrame, lines: DataFrame) -> DataFrame:
     """Procedures of each clinician per scope and code, and 1 for the clinician."""
-    rows = scope_rows(P.procedure_rows(P.merged_rows(providers, lines), numeric_codes=False))
-    each = rows.groupBy(*SCOPE, "hcpcs_code", "npi").agg(F.sum("number_procedures").alias("procedures"))
+    rows = scope_rows(P.procedure_rows_by_clinician(providers, lines, numeric_codes=False))
+    # All rows of a clinician are in one task, so they are added up where they are.
+    each = rows.groupBy("clinician", *SCOPE, "hcpcs_code", "npi").agg(F.sum("number_procedures").alias("procedures"))
     # Events whose clinician's number can't be read count, but not as a clinician.
-    return each.withColumn("clinicians", F.col("npi").isNotNull().cast("bigint"))
+    return each.drop("clinician").withColumn("clinicians", F.col("npi").isNotNull().cast("bigint"))
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
@@ -59,8 +60,9 @@ class DashboardTotals:
         changes = self.table.write(K.change_set(updates))
         added = self._read(changes)
         clinician = lenient_bigint("national_provider_identifier")
-        named = added.select(clinician.alias("id")).where("id is not null").distinct()
-        log = self.table.read().join(named, clinician == F.col("id"), "left_semi")
+        # A total changes only by the codes that the corrections name, so other lines of the clinicians aren't counted again.
+        named = added.select(clinician.alias("id"), F.col("hcpcs_code").alias("code")).where("id is not null").distinct()
+        log = self.table.read().join(named, (clinician == F.col("id")) & F.col("hcpcs_code").eqNullSafe(F.col("code")), "left_semi")
         providers = self.providers.join(named, lenient_bigint("npi") == F.col("id"), "left_semi")
         before, after = (clinician_counts(providers, K.current_lines(K.latest_entries(entries))) for entries in (log, log.unionByName(added)))
         taken = before.select(*[(-F.col(c)).alias(c) if c in COUNTS else F.col(c) for c in before.columns])

@@ -10,6 +10,7 @@ import pytest
 from claimflow.jobs import corrections as jobs
 from claimflow.plans import checks
 from claimflow.plans import corrections as K
+from claimflow.plans import live_totals
 from claimflow.plans.live_totals import DashboardTotals
 from claimflow.plans.schema import UPDATES_SCHEMA, UTILIZATION_COLUMNS
 from claimflow.sources.files import read_table
@@ -80,3 +81,15 @@ def test_white_space_around_values_is_ignored(spark):
     tagged = checks.tag_updates(feed, spark.createDataFrame([("n",)], "npi string"))
     assert {row.update_id: row.reason for row in tagged.collect()} == {1: None, 2: None, 3: "bad_change_type"}
     assert {row.hcpcs_code: row["_op"] for row in K.latest_per_line(feed).collect()} == {"c0": "UPSERT", "c1": "DELETE"}
+
+
+def test_totals_count_only_the_codes_again_that_corrections_name(spark, small_tables, tmp_path, monkeypatch):
+    providers, lines, updates = (read_table(spark, small_tables, name) for name in ("provider_enrollments", "utilization_lines", "utilization_updates"))
+    totals = DashboardTotals(spark, str(tmp_path), providers).create(lines)
+    counted, count = [], live_totals.clinician_counts
+    monkeypatch.setattr(live_totals, "clinician_counts", lambda providers, lines: (counted.append(lines), count(providers, lines))[1])
+    totals.apply(updates)
+    pair = ["national_provider_identifier", "hcpcs_code"]
+    assert len(counted) == 2
+    for found in counted:
+        assert found.count() and not found.join(updates, pair, "left_anti").count()
