@@ -6,6 +6,7 @@ The feeds are parts of the correction table; the tabs in the quarantine test are
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimflow.jobs import corrections as jobs
 from claimflow.plans import checks
@@ -14,6 +15,7 @@ from claimflow.plans import live_totals
 from claimflow.plans.live_totals import DashboardTotals
 from claimflow.plans.schema import UPDATES_SCHEMA, UTILIZATION_COLUMNS
 from claimflow.sources.files import read_table
+from claimflow.sources.versions import VersionedTable
 from claimflow.streaming import corrections as S
 from tests.oracle import assert_same
 
@@ -93,3 +95,14 @@ def test_totals_count_only_the_codes_again_that_corrections_name(spark, small_ta
     assert len(counted) == 2
     for found in counted:
         assert found.count() and not found.join(updates, pair, "left_anti").count()
+
+
+def test_a_write_reads_its_input_in_small_pieces(spark, tmp_path):
+    """Sorting the rows of a large piece takes a task gigabytes."""
+    source = str(tmp_path / "source")
+    spark.range(6400).repartition(64).write.parquet(source)
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    table.add(spark.read.parquet(source).withColumn("task", F.spark_partition_id()))
+    assert table.read().select("task").distinct().count() >= 16
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
