@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm import byte_bpe, exact_dedup, huffman, id_files, language, line_dedup, packing, shingle_join, toxicity, url_filter, vector_dedup
+from claimflow.llm.storage import BATCH_ROWS, stored
 from claimflow.sources.workspace import new_folder
 
 WORDS = "river stone light early garden window letter summer quiet market paper bridge north corner ladder".split()
@@ -64,6 +65,15 @@ def test_code_lengths_are_optimal_and_bounded():
     assert huffman.code_lengths(np.array([0, 5])).tolist() == [0, 1]
 
 
+def test_python_tasks_of_stored_tables_get_small_batches(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 2 * BATCH_ROWS + 1, 1, 1).mapInPandas(lambda batches: (pd.DataFrame({"n": [len(batch)]}) for batch in batches), "n long")
+    sizes = [row.n for row in stored(rows, "test-batches").collect()]
+    assert max(sizes) <= BATCH_ROWS and sum(sizes) == 2 * BATCH_ROWS + 1
+    assert spark.conf.get(setting) == before
+
+
 def test_id_files_give_back_every_document_in_order(spark, docs):
     folder = new_folder(spark, "test-ids")
     id_files.write(docs, folder, file_of("byte_bpe_50k.json"))
