@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from claimflow.llm import byte_bpe, exact_dedup, huffman, id_files, language, line_dedup, packing, shingle_join, toxicity, url_filter, vector_dedup
+from claimflow.llm import byte_bpe, exact_dedup, huffman, id_files, language, line_dedup, packing, shingle_join, token_ids, toxicity, url_filter, vector_dedup
 from claimflow.llm.storage import BATCH_ROWS, stored
 from claimflow.sources.workspace import new_folder
 
@@ -65,6 +65,19 @@ def test_code_lengths_are_optimal_and_bounded():
     assert huffman.code_lengths(np.array([0, 5])).tolist() == [0, 1]
 
 
+def test_token_ids_encode_a_piece_once_for_all_words(monkeypatch):
+    known = token_ids.TextIds(file_of("byte_bpe_50k.json"))
+    by_piece, met = known.encode.encode_all, []
+    encoded = by_piece.encoded
+    monkeypatch.setattr(by_piece, "encoded", lambda pieces: met.extend(pieces) or encoded(pieces))
+    texts = ["a river, a river. (the river)", "one river's", "the river\xa0½\u0301 d'été", "<|endoftext|>"]
+    found = [np.frombuffer(ids, known.kind).tolist() for text in texts for ids in known.encode([text])]
+    assert len(met) == len(set(met)) and met.count(" river") == 1
+    library = Tokenizer.from_file(file_of("byte_bpe_50k.json"))
+    library.encode_special_tokens = True
+    assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_python_tasks_of_stored_tables_get_small_batches(spark):
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
